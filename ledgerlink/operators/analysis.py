@@ -323,3 +323,20 @@ def retracted_final_events(standardized: DataFrame, staged: DataFrame) -> DataFr
     return finals.join(latest, "event_id", "inner").select(
         "event_id", "last_final_updated_at", "latest_status", "latest_updated_at"
     )
+
+
+def late_corrections_outside_window(before: DataFrame, after: DataFrame, cutoff) -> DataFrame:
+    """Fact rows new or changed by a refresh on dates before the tie-out window.
+
+    A row counts when its ``(event_id, record_hash)`` pair is not in the fact
+    before the refresh and its accounting date is before ``cutoff``.
+    """
+    known = before.select("event_id", "record_hash")
+    return (
+        after.where(F.col("accounting_date") < F.lit(cutoff))
+        .join(known, ["event_id", "record_hash"], "left_anti")
+        .select(
+            "event_id", "accounting_date", "legal_entity", "currency",
+            "signed_net_amount", "source_updated_at",
+        )
+    )

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.operators import analysis, controls, evidence, history, ledger, reconcile, staging
-from ledgerlink.plans import build
-from ledgerlink.session import configure
+from ledgerlink.plans import build, warehouse
+from ledgerlink.session import configure, new_run_dir
 from ledgerlink.sources import extracts
 
 
@@ -457,3 +457,56 @@ def retracted_final_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.retracted_final_events(
         staging.standardize_settlements(s), build.staged_settlements(s)
     )
+
+
+# --- stored tables ----------------------------------------------------------
+
+
+def new_warehouse(spark: SparkSession, label: str) -> warehouse.Warehouse:
+    """A fresh warehouse folder inside the shared checkpoint folder."""
+    return warehouse.Warehouse(new_run_dir(spark, label))
+
+
+def build_and_log(
+    spark: SparkSession, source_dir: str, wh: warehouse.Warehouse, run_id: str
+) -> DataFrame:
+    """Full build of the landed extracts into ``wh``, with controls and run log."""
+    s, j, m = _settlements(spark, source_dir), _journal(spark, source_dir), _merchants(spark, source_dir)
+    return warehouse.full_build(
+        spark, s, j, m, wh, run_id,
+        control_results=lambda f, t: control_results(spark, source_dir, f, t),
+    )
+
+
+def tieout_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First daily run: store fact and tie-out, run controls, log; the stored tie-out."""
+    wh = new_warehouse(spark, "full-build")
+    return build_and_log(spark, source_dir, wh, run_id=wh.root.rsplit("/", 1)[-1])
+
+
+def settlement_fact_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact from all versions, stored by accounting date and read back."""
+    wh = new_warehouse(spark, "fact-build")
+    return warehouse.store_fact(spark, wh, fact(spark, source_dir))
+
+
+def publish_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact by accounting date and the tie-out by grain; the tie-out read back."""
+    wh = new_warehouse(spark, "publish")
+    stored_fact = warehouse.store_fact(spark, wh, fact(spark, source_dir))
+    return warehouse.store_tieout(
+        spark, wh, reconcile.tieout_from_sides(stored_fact, entries(spark, source_dir))
+    )
+
+
+def certify_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the tie-out and certify closed cells in it; the stored tie-out."""
+    wh = new_warehouse(spark, "certify")
+    warehouse.store_tieout(spark, wh, tieout(spark, source_dir))
+    return warehouse.certify(
+        spark,
+        wh,
+        _raw(spark, source_dir, "period_approvals"),
+        _raw(spark, source_dir, "variance_resolutions"),
+        run_id="certify",
+    )

@@ -108,3 +108,62 @@ SOURCE_RELATION = {
     "merchants": "crm.merchants",
 }
 SOURCE_TIMEZONE = "UTC"
+
+
+_JSON_TYPE_NAMES = {"bigint": "long", "int": "integer"}
+
+
+def _schema(spec: str) -> StructType:
+    """A nullable schema from ``"name:type name:type ..."`` (SQL type names)."""
+    return StructType.fromJson(
+        {
+            "type": "struct",
+            "fields": [
+                {"name": n, "type": _JSON_TYPE_NAMES.get(t, t), "nullable": True, "metadata": {}}
+                for n, t in (item.split(":") for item in spec.split())
+            ],
+        }
+    )
+
+
+# Stored settlement fact, partitioned by accounting_date.
+FACT = _schema(
+    "event_id:string settlement_id:string merchant_id:string legal_entity:string "
+    "event_type:string event_ts:timestamp_ntz accounting_date:date "
+    "gross_amount:decimal(18,2) fee_amount:decimal(18,2) net_amount:decimal(18,2) "
+    "signed_net_amount:decimal(18,2) currency:string status:string "
+    "source_updated_at:timestamp_ntz source_record_fingerprint:string "
+    "source_relation:string settlement_event_key:string record_hash:string"
+)
+
+# Stored tie-out, partitioned by posting_date and sorted by the rest of the grain.
+TIEOUT = _schema(
+    "tieout_key:string posting_date:date legal_entity:string currency:string "
+    "settlement_net:decimal(38,2) gl_net:decimal(38,2) variance:decimal(38,2) "
+    "absolute_variance:decimal(38,2) variance_direction:string variance_pct_of_gl:double "
+    "variance_status:string reconciliation_status:string has_settlement_activity:boolean "
+    "has_gl_activity:boolean settlement_event_count:bigint gl_entry_count:bigint "
+    "settlement_min_event_ts:timestamp_ntz settlement_max_event_ts:timestamp_ntz "
+    "gl_min_created_at:timestamp_ntz gl_max_created_at:timestamp_ntz "
+    "latest_settlement_source_updated_at:timestamp_ntz latest_gl_created_at:timestamp_ntz "
+    "needs_investigation:boolean investigation_priority:string "
+    "deterministic_root_cause_hint:string evidence_hash:string "
+    "latest_source_activity_at:timestamp_ntz tieout_fingerprint:string "
+    "certification_status:string"
+)
+
+# Append-only log of successful tie-out runs.
+RUN_LOG = _schema(
+    "run_log_id:string run_id:string run_started_at_utc:timestamp_ntz "
+    "run_completed_at_utc:timestamp_ntz target_name:string target_schema:string "
+    "model_name:string model_relation:string row_count:bigint matched_count:bigint "
+    "exception_count:bigint amount_variance_count:bigint gl_only_count:bigint "
+    "settlement_only_count:bigint output_fingerprint:string run_status:string "
+    "created_at_utc:timestamp_ntz"
+)
+
+# One result row per data control.
+CONTROL_RESULTS = _schema(
+    "table_name:string check_name:string column_name:string severity:string "
+    "failures:bigint status:string"
+)

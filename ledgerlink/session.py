@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 # Runtime SQL settings every job needs: UTC session clock (timestamps are
 # zone-less UTC), ANSI arithmetic (overflow is an error, never a silent NULL),
-# adaptive execution for runtime broadcast and skew splitting, and dynamic
-# partition overwrite so an upsert rewrites only the dates it touches.
+# and adaptive execution for runtime broadcast, skew splitting and balanced
+# writes. Partition overwrite mode is set per write, never session-wide.
 RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -18,8 +18,6 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
