@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.operators import analysis, controls, evidence, history, ledger, reconcile, staging
 from ledgerlink.plans import build, warehouse
-from ledgerlink.session import configure, new_run_dir
+from ledgerlink.session import configure, new_run_dir, shared_dir
 from ledgerlink.sources import extracts
 
 
@@ -330,8 +330,16 @@ def control_results(
 
 
 def control_results_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All data controls folded into one result table."""
-    return control_results(spark, source_dir, fact(spark, source_dir), tieout(spark, source_dir))
+    """All data controls folded into one result table.
+
+    The fact and the tie-out feed several checks each; they are checkpointed
+    once into the shared checkpoint folder so that every check reads them
+    instead of rebuilding them from the extracts.
+    """
+    shared_dir(spark)
+    stored_fact = fact(spark, source_dir).checkpoint()
+    stored_tieout = reconcile.tieout_from_sides(stored_fact, entries(spark, source_dir)).checkpoint()
+    return control_results(spark, source_dir, stored_fact, stored_tieout)
 
 
 # --- history ----------------------------------------------------------------

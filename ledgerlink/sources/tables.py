@@ -98,6 +98,11 @@ def _value_filter(column: str, values: list):
     return cond
 
 
+def affected_partitions(spark: SparkSession, work_dir: str) -> list:
+    """Partition values an upsert run under ``work_dir`` rewrote."""
+    return [r[0] for r in spark.read.parquet(f"{work_dir}/affected").collect()]
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -113,9 +118,9 @@ def upsert(
     ``changes(target)`` receives the stored table (``None`` before the first
     write) and returns ``(change_rows, delete_keys)``; ``delete_keys`` is a
     frame with a ``key`` column or ``None``. Every stored row whose key occurs
-    in either is replaced by all change rows with that key, so repeated keys
-    replace and insert together, and a deleted key leaves no row. Nothing
-    else is deleted. Applying the same changes again changes nothing.
+    in either is removed and all change rows are inserted, so repeated keys
+    replace and insert together, and a deleted key without change rows leaves
+    no row. Nothing else is deleted. Applying the same changes again changes nothing.
     Returns the stored table.
     """
     applied = f"{work_dir}/applied"
@@ -154,8 +159,6 @@ def upsert(
                 touched, key, "left_anti"
             )
             content = kept.unionByName(change_rows)
-        if delete_keys is not None:
-            content = content.join(delete_keys.select(key).distinct(), key, "left_anti")
         content.write.mode("overwrite").parquet(staged_path)
         spark.createDataFrame(
             [(v,) for v in affected], StructType([schema[partition_by]])
