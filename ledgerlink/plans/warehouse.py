@@ -140,7 +140,8 @@ def refresh_fact(
     run_id: str,
     lookback_days: int = FACT_LOOKBACK_DAYS,
     retract: bool = False,
-) -> DataFrame:
+    read_back: bool = True,
+) -> DataFrame | None:
     """Upsert final events changed since the stored fact's watermark.
 
     The watermark W is the fact's greatest ``source_updated_at``; events whose
@@ -149,7 +150,8 @@ def refresh_fact(
     to raw versions before deduplication: the change time leads the version
     order, so an event has its latest version after the bound exactly when it
     has any version after it. With ``retract`` the events whose latest
-    version in that range is not FINAL are removed from the fact.
+    version in that range is not FINAL are removed from the fact. Returns the
+    stored fact unless ``read_back`` is false.
     """
     configure(spark)
     staged_merchants = build.staged_merchants(merchants)
@@ -174,10 +176,11 @@ def refresh_fact(
             ).select(row_hash("event_id").alias("settlement_event_key"))
         return fact, deletes
 
-    return tables.upsert(
+    tables.upsert(
         spark, wh.fact, FACT, "settlement_event_key", "accounting_date",
         wh.work(run_id, "fact"), changes,
     )
+    return tables.read_table(spark, wh.fact, FACT) if read_back else None
 
 
 def refresh_tieout(
@@ -188,7 +191,8 @@ def refresh_tieout(
     as_of: dt.date | None = None,
     window_days: int = TIEOUT_WINDOW_DAYS,
     dates: list[dt.date] | None = None,
-) -> DataFrame:
+    read_back: bool = True,
+) -> DataFrame | None:
     """Recompute tie-out cells for a window of dates and upsert them.
 
     The window is every posting date on or after ``as_of - window_days``
@@ -215,10 +219,11 @@ def refresh_tieout(
             rows = rows.join(certified.distinct(), "tieout_key", "left_anti")
         return rows, None
 
-    return tables.upsert(
+    tables.upsert(
         spark, wh.tieout, TIEOUT, "tieout_key", "posting_date",
         wh.work(run_id, "tieout"), changes, ("legal_entity", "currency"),
     )
+    return tables.read_table(spark, wh.tieout, TIEOUT) if read_back else None
 
 
 def incremental_run(
@@ -270,10 +275,11 @@ def certify(
         keys = moved.select("tieout_key").distinct()
         return certified.join(keys, "tieout_key", "left_semi"), None
 
-    return tables.upsert(
+    tables.upsert(
         spark, wh.tieout, TIEOUT, "tieout_key", "posting_date",
         wh.work(run_id, "certify"), changes, ("legal_entity", "currency"),
     )
+    return tables.read_table(spark, wh.tieout, TIEOUT)
 
 
 def landing_days(
@@ -308,14 +314,12 @@ def replay_daily(
     ``<label>-<d>``, so a stopped replay resumes after its last completed day.
     """
     days = landing_days(settlements, journal, start, end)
-    tieout = None
     for day in days:
         run_id = f"{label}-{day.isoformat()}"
         cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         landed_s = landed_before(settlements, "source_updated_at", cutoff)
         landed_j = landed_before(journal, "created_at", cutoff)
-        refresh_fact(spark, landed_s, merchants, wh, run_id)
-        tieout = refresh_tieout(spark, landed_j, wh, run_id, as_of=day)
-    if tieout is None:
-        return tables.read_table(spark, wh.tieout, TIEOUT)
-    return tieout
+        refresh_fact(spark, landed_s, merchants, wh, run_id, read_back=False)
+        refresh_tieout(spark, landed_j, wh, run_id, as_of=day, read_back=False)
+    stored = tables.read_table_or_none(spark, wh.tieout, TIEOUT)
+    return stored if stored is not None else spark.createDataFrame([], TIEOUT)

@@ -59,8 +59,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_table_or_none(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """Like ``read_table`` but ``None`` when nothing is stored yet."""
-    return read_table(spark, path, schema) if path_exists(spark, path) else None
+    """Like ``read_table`` but ``None`` when nothing is stored yet.
+
+    The folder is listed once: the same read answers both questions.
+    """
+    try:
+        df = read_table(spark, path, schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return df if df.inputFiles() else None
 
 
 def _clustered(df: DataFrame, partition_by: str, sort_by=()) -> DataFrame:
@@ -112,7 +121,7 @@ def upsert(
     work_dir: str,
     changes: Callable[[DataFrame | None], tuple[DataFrame, DataFrame | None]],
     sort_by=(),
-) -> DataFrame:
+) -> None:
     """Replace stored rows whose ``key`` is among the changes; insert the rest.
 
     ``changes(target)`` receives the stored table (``None`` before the first
@@ -130,7 +139,7 @@ def upsert(
 
     steps = _Steps(path)
     if path_exists(spark, applied):
-        return read_table(spark, path, schema)
+        return
 
     if not path_exists(spark, affected_path):
         target = read_table_or_none(spark, path, schema)
@@ -183,8 +192,7 @@ def upsert(
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
                 partition_path(path, partition_by, value)
             )
-    if not path_exists(spark, path):
+    if not present and not affected and not path_exists(spark, path):
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(path)
     spark.createDataFrame([(path,)], "table string").write.mode("overwrite").parquet(applied)
     steps.done("emptied partitions and marker")
-    return read_table(spark, path, schema)
