@@ -221,12 +221,15 @@ def contract_results(
     unique=(),
     accepted: dict | None = None,
     severity: str = ERROR,
+    folded=(),
 ) -> DataFrame:
     """Results of the declared checks of one table.
 
     Failures: rows with NULL for not_null; distinct non-NULL values in more
     than one row for unique; distinct non-NULL values outside the list for
-    accepted_values.
+    accepted_values. ``folded`` adds ``(check, column, severity, failures)``
+    checks whose failure count is an aggregate expression, computed in the
+    same pass as the row-level checks.
     """
     accepted = accepted or {}
     checks: list[tuple[str, str | None, str]] = []
@@ -238,6 +241,9 @@ def contract_results(
         outside = F.when(~F.col(c).isin(*values), F.col(c))
         aggs.append(F.count_distinct(outside).alias(f"_c{len(checks)}"))
         checks.append(("accepted_values", c, severity))
+    for check, column, level, failures in folded:
+        aggs.append(failures.alias(f"_c{len(checks)}"))
+        checks.append((check, column, level))
     out = _results(table, checks, df.agg(*aggs)) if checks else None
     for c in unique:
         dup = check_unique(df, c).agg(F.count(F.lit(1)).alias("_c0"))
@@ -332,7 +338,17 @@ TIEOUT_OPTIONAL = (
 
 
 def tieout_contract(tieout: DataFrame, table: str = "merchant_payable_tieout") -> DataFrame:
-    """The tie-out contract, including the custom reconciliation controls."""
+    """The tie-out contract, including the custom reconciliation controls.
+
+    The status rules, materiality and exception-rate controls are aggregate
+    counts, so they share the single pass of the row-level checks; only the
+    two uniqueness checks group the table.
+    """
+    rows = F.count(F.lit(1))
+    exceptions = F.count_if(F.col("reconciliation_status") != MATCHED)
+    rate_alert = F.when(
+        (rows > 0) & (exceptions * 100 > rows * F.lit(MAX_EXCEPTION_PCT)), 1
+    ).otherwise(0)
     base = contract_results(
         tieout,
         table,
@@ -345,20 +361,17 @@ def tieout_contract(tieout: DataFrame, table: str = "merchant_payable_tieout") -
             "investigation_priority": PRIORITIES,
             "certification_status": CERTIFICATION_STATUSES,
         },
+        folded=[
+            ("valid_reconciliation_status", None, ERROR, F.count_if(status_consistency_rules())),
+            ("no_material_variance", None, WARN,
+             F.count_if(F.col("absolute_variance") > F.lit(MATERIAL_VARIANCE))),
+            ("exception_rate_anomaly", None, WARN, rate_alert),
+        ],
+    )
+    duplicated = check_unique_combination(tieout, GRAIN).agg(F.count(F.lit(1)).alias("_c0"))
+    return base.unionByName(
+        _results(table, [("unique_combination", ",".join(GRAIN), ERROR)], duplicated)
     )
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.count(F.lit(1)).alias("_c0"))
-
-    custom = [
-        ("unique_combination", ",".join(GRAIN), ERROR, check_unique_combination(tieout, GRAIN)),
-        ("valid_reconciliation_status", None, ERROR, check_status_consistency(tieout)),
-        ("no_material_variance", None, WARN, check_material_variance(tieout)),
-        ("exception_rate_anomaly", None, WARN, check_exception_rate(tieout)),
-    ]
-    for check, column, severity, rows in custom:
-        base = base.unionByName(_results(table, [(check, column, severity)], counted(rows)))
-    return base
 
 
 def freshness_results(freshness: DataFrame) -> DataFrame:
