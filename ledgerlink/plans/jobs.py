@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlink.operators import analysis, controls, evidence, history, ledger, reconcile, staging
 from ledgerlink.plans import build, warehouse
@@ -206,8 +205,10 @@ def idempotency_replay_check(spark: SparkSession, source_dir: str) -> DataFrame:
     first = tieout(spark, source_dir)
 
     def reshuffled(name: str) -> DataFrame:
+        # Round-robin repartitioning changes both partitioning and row order
+        # with one shuffle, and Spark keeps it deterministic on task retries.
         df = _raw(spark, source_dir, name)
-        return df.repartition(7).orderBy(F.rand(17))
+        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")) + 1)
 
     second = build.tieout_from_raw(
         reshuffled("settlement_events"), reshuffled("journal_entries"), reshuffled("merchants")
