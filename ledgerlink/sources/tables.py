@@ -99,7 +99,8 @@ def partition_path(path: str, column: str, value) -> str:
     return f"{path}/{column}={text}"
 
 
-def _value_filter(column: str, values: list):
+def partition_filter(column: str, values: list):
+    """Rows whose ``column`` is one of ``values``; a ``None`` value matches NULL."""
     present = [v for v in values if v is not None]
     cond = F.col(column).isin(*present) if present else F.lit(False)
     if len(present) != len(values):
@@ -164,7 +165,7 @@ def upsert(
         if target is None:
             content = change_rows
         else:
-            kept = target.where(_value_filter(partition_by, affected)).join(
+            kept = target.where(partition_filter(partition_by, affected)).join(
                 touched, key, "left_anti"
             )
             content = kept.unionByName(change_rows)
