@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -142,6 +142,8 @@ def upsert(
     if path_exists(spark, applied):
         return
 
+    plan_schema = StructType([schema[partition_by], StructField("has_rows", BooleanType())])
+    plan = None
     if not path_exists(spark, affected_path):
         target = read_table_or_none(spark, path, schema)
         change_rows, delete_keys = changes(target)
@@ -154,12 +156,28 @@ def upsert(
             touched = touched.unionByName(delete_keys.select(key))
         touched = touched.distinct()
 
-        dates = change_rows.select(partition_by)
+        # One pass decides which partitions to rewrite and which keep rows:
+        # a stored partition is affected when it holds a touched key, and it
+        # keeps rows when it also holds untouched ones or receives changes.
+        dates = change_rows.select(partition_by, F.lit(True).alias("has_rows"))
         if target is not None:
-            dates = dates.unionByName(
-                target.join(touched, key, "left_semi").select(partition_by)
+            flagged = (
+                target.select(partition_by, key)
+                .join(touched.withColumn("_touched", F.lit(True)), key, "left")
+                .groupBy(partition_by)
+                .agg(
+                    F.max(F.col("_touched").isNotNull()).alias("_affected"),
+                    (F.count_if(F.col("_touched").isNull()) > 0).alias("has_rows"),
+                )
+                .where(F.col("_affected"))
+                .select(partition_by, "has_rows")
             )
-        affected = [r[0] for r in dates.distinct().collect()]
+            dates = dates.unionByName(flagged)
+        plan = [
+            (r[0], r[1])
+            for r in dates.groupBy(partition_by).agg(F.max("has_rows").alias("has_rows")).collect()
+        ]
+        affected = [value for value, _ in plan]
         steps.done("affected partitions")
 
         if target is None:
@@ -170,14 +188,16 @@ def upsert(
             )
             content = kept.unionByName(change_rows)
         content.write.mode("overwrite").parquet(staged_path)
-        spark.createDataFrame(
-            [(v,) for v in affected], StructType([schema[partition_by]])
-        ).coalesce(1).write.mode("overwrite").parquet(affected_path)
+        spark.createDataFrame(plan, plan_schema).coalesce(1).write.mode("overwrite").parquet(
+            affected_path
+        )
         steps.done("staging")
 
-    affected = [r[0] for r in spark.read.parquet(affected_path).collect()]
+    if plan is None:
+        plan = [(r[0], r[1]) for r in spark.read.schema(plan_schema).parquet(affected_path).collect()]
+    affected = [value for value, _ in plan]
+    present = {value for value, has_rows in plan if has_rows}
     staged = spark.read.schema(schema).parquet(staged_path).select(*columns)
-    present = {r[0] for r in staged.select(partition_by).distinct().collect()}
     if present:
         (
             _clustered(staged, partition_by, sort_by)
