@@ -603,3 +603,126 @@ left join approved a on a.posting_date = t.posting_date and a.legal_entity = t.l
 left join latest_resolution r
   on r.posting_date = t.posting_date and r.legal_entity = t.legal_entity and r.currency = t.currency
 """
+
+
+def _checks_sql(relation: str, table: str, not_null=(), unique=(), accepted=None,
+                severity: str = "error") -> list[str]:
+    parts = []
+    for c in not_null:
+        parts.append(
+            f"select '{table}' as table_name, 'not_null' as check_name, '{c}' as column_name, "
+            f"'{severity}' as severity, count(*) filter (where {c} is null) as failures from {relation}"
+        )
+    for c in unique:
+        parts.append(
+            f"select '{table}', 'unique', '{c}', '{severity}', "
+            f"(select count(*) from (select {c} from {relation} where {c} is not null "
+            f"group by {c} having count(*) > 1))"
+        )
+    for c, values in (accepted or {}).items():
+        listed = ", ".join(f"'{v}'" for v in values)
+        parts.append(
+            f"select '{table}', 'accepted_values', '{c}', '{severity}', "
+            f"count(distinct {c}) filter (where {c} not in ({listed})) from {relation}"
+        )
+    return parts
+
+
+def _with_status(parts: list[str]) -> str:
+    body = "\nunion all\n".join(parts)
+    return f"""
+select table_name, check_name, column_name, severity, cast(failures as bigint) as failures,
+       case when failures = 0 then 'pass' when severity = 'error' then 'fail' else 'warn' end as status
+from (
+{body}
+)
+"""
+
+
+_TYPES = ("SETTLED", "REVERSED", "ADJUSTED", "CHARGEBACK")
+_STATUSES = ("PENDING", "FINAL")
+_SOURCE_PARTS = (
+    _checks_sql("settlement_events", "settlement_events",
+                not_null=("event_id", "settlement_id", "merchant_id", "event_type", "status",
+                          "currency", "source_updated_at"),
+                accepted={"event_type": _TYPES, "status": _STATUSES})
+    + _checks_sql("journal_entries", "journal_entries",
+                  not_null=("je_id", "posting_date", "account", "entity", "currency", "created_at"),
+                  unique=("je_id",))
+    + _checks_sql("merchants", "merchants",
+                  not_null=("merchant_id", "legal_entity", "country", "updated_at"),
+                  unique=("merchant_id",))
+)
+_STAGING_PARTS = (
+    _checks_sql("s_stage", "stage_settlement_events",
+                not_null=("event_id", "settlement_id", "merchant_id", "event_type", "event_ts",
+                          "event_ts_utc", "event_date", "gross_amount", "fee_amount",
+                          "net_amount", "currency", "status", "source_updated_at",
+                          "source_updated_at_utc", "source_timezone", "source_relation"),
+                unique=("event_id",),
+                accepted={"event_type": _TYPES, "status": _STATUSES, "source_timezone": ("UTC",)})
+    + _checks_sql("j_stage", "stage_journal_entries",
+                  not_null=("je_id", "posting_date", "account", "legal_entity", "currency",
+                            "created_at_utc", "source_timezone", "source_relation"),
+                  unique=("je_id",), accepted={"source_timezone": ("UTC",)})
+    + _checks_sql("m_stage", "stage_merchants",
+                  not_null=("merchant_id", "legal_entity", "country", "updated_at_utc",
+                            "source_timezone", "source_relation"),
+                  unique=("merchant_id",), accepted={"source_timezone": ("UTC",)})
+)
+_FACT_PARTS = _checks_sql(
+    "fact", "settlement_fact",
+    not_null=("settlement_event_key", "event_id", "settlement_id", "merchant_id", "legal_entity",
+              "accounting_date", "currency", "signed_net_amount", "record_hash"),
+    unique=("settlement_event_key", "event_id"),
+)
+_TIEOUT_REQUIRED = (
+    "tieout_key", "posting_date", "legal_entity", "currency", "settlement_net", "gl_net",
+    "variance", "absolute_variance", "variance_direction", "variance_status",
+    "reconciliation_status", "has_settlement_activity", "has_gl_activity",
+    "settlement_event_count", "gl_entry_count", "needs_investigation", "investigation_priority",
+    "deterministic_root_cause_hint", "evidence_hash", "latest_source_activity_at",
+    "tieout_fingerprint", "certification_status",
+)
+_TIEOUT_PARTS = _checks_sql(
+    "tieout", "merchant_payable_tieout",
+    not_null=_TIEOUT_REQUIRED,
+    unique=("tieout_key",),
+    accepted={
+        "variance_direction": ("NO_VARIANCE", "SETTLEMENT_GREATER_THAN_GL", "GL_GREATER_THAN_SETTLEMENT"),
+        "variance_status": ("PASS", "FAIL"),
+        "reconciliation_status": ("MATCHED", "AMOUNT_VARIANCE", "GL_ONLY", "SETTLEMENT_ONLY"),
+        "investigation_priority": ("LOW", "MEDIUM", "HIGH"),
+        "certification_status": ("PROVISIONAL", "FINAL"),
+    },
+) + [
+    "select 'merchant_payable_tieout', 'unique_combination', 'posting_date,legal_entity,currency', "
+    "'error', (select count(*) from (select 1 from tieout group by posting_date, legal_entity, "
+    "currency having count(*) > 1))",
+    "select 'merchant_payable_tieout', 'valid_reconciliation_status', null, 'error', "
+    "(select count(*) from status_violations)",
+    "select 'merchant_payable_tieout', 'no_material_variance', null, 'warn', "
+    "(select count(*) from tieout where absolute_variance > 1000)",
+    "select 'merchant_payable_tieout', 'exception_rate_anomaly', null, 'warn', "
+    "(select count(*) from (select count(*) as n, count(*) filter "
+    "(where reconciliation_status <> 'MATCHED') as e from tieout) where n > 0 and 100.0 * e / n > 50)",
+]
+_STATUS_VIOLATIONS_CTE = (
+    ", status_violations as ("
+    + STATUS_CONSISTENCY_VIOLATIONS[len(TIEOUT_CTES):]
+    + ")\n"
+)
+_FRESHNESS_PART = f"""
+select source_name, 'freshness', loaded_at_column, 'warn',
+       case when status = 'warn' then 1 else 0 end
+from ({SOURCE_FRESHNESS_CHECK})
+"""
+
+SOURCE_CONTRACT_CHECKS = _with_status(list(_SOURCE_PARTS))
+STAGING_CONTRACT_CHECKS = TIEOUT_CTES + _with_status(list(_STAGING_PARTS))
+FACT_CONTRACT_CHECKS = TIEOUT_CTES + _with_status(list(_FACT_PARTS))
+TIEOUT_CONTRACT_CHECKS = TIEOUT_CTES + _STATUS_VIOLATIONS_CTE + _with_status(list(_TIEOUT_PARTS))
+CONTROL_RESULTS_SUMMARY = TIEOUT_CTES + _STATUS_VIOLATIONS_CTE + _with_status(
+    list(_SOURCE_PARTS) + list(_STAGING_PARTS) + list(_FACT_PARTS) + list(_TIEOUT_PARTS)
+    + [_FRESHNESS_PART]
+)

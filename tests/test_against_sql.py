@@ -80,6 +80,11 @@ MORE_CASES = [
     ("fact_by_business_key", jobs.fact_by_business_key, ref.FACT_BY_BUSINESS_KEY),
     ("certify_periods", jobs.certify_periods, ref.CERTIFY_PERIODS),
     ("tieout_report", jobs.tieout_report, ref.TIEOUT_REPORT),
+    ("source_contract_checks", jobs.source_contract_checks, ref.SOURCE_CONTRACT_CHECKS),
+    ("staging_contract_checks", jobs.staging_contract_checks, ref.STAGING_CONTRACT_CHECKS),
+    ("fact_contract_checks", jobs.fact_contract_checks, ref.FACT_CONTRACT_CHECKS),
+    ("tieout_contract_checks", jobs.tieout_contract_checks, ref.TIEOUT_CONTRACT_CHECKS),
+    ("control_results_summary", jobs.control_results_summary, ref.CONTROL_RESULTS_SUMMARY),
 ]
 
 
