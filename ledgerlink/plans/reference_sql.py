@@ -2,7 +2,7 @@
 
 Each constant is a complete query over the landed tables registered as views
 under their own names (``settlement_events``, ``journal_entries``,
-``merchants`` and the reference tables). The statements are written from the
+``merchants`` and the lookup tables). The statements are written from the
 definitions of the results, not from the Spark code, and tests compare the
 two.
 """

@@ -85,7 +85,7 @@ EXTRACTS = {
     "journal_entries": JOURNAL_ENTRIES,
     "merchants": MERCHANTS,
 }
-REFERENCE_TABLES = {
+LOOKUP_TABLES = {
     "materiality_thresholds": MATERIALITY_THRESHOLDS,
     "period_approvals": PERIOD_APPROVALS,
     "variance_resolutions": VARIANCE_RESOLUTIONS,

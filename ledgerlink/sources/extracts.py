@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlink.schemas import EXTRACTS, REFERENCE_TABLES
+from ledgerlink.schemas import EXTRACTS, LOOKUP_TABLES
 
 
 class ExtractSchemaError(ValueError):
@@ -61,8 +61,8 @@ def extract_path(source_dir: str, name: str, file_format: str = "parquet") -> st
 def read_landed(
     spark: SparkSession, source_dir: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a landed extract or reference table by name from a landing folder."""
-    schema = EXTRACTS.get(name) or REFERENCE_TABLES[name]
+    """Read a landed extract or lookup table by name from a landing folder."""
+    schema = EXTRACTS.get(name) or LOOKUP_TABLES[name]
     return read_extract(spark, extract_path(source_dir, name, file_format), schema, file_format)
 
 
