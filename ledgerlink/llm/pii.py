@@ -153,8 +153,8 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     Spans that overlap become one, of the kind that starts first. NULL texts stay NULL.
     """
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    spans = find_spans(docs.select(text).distinct(), [], text).select("row_key", F.array_sort(F.concat("base", "learned")).alias("_spans")).filter(F.size("_spans") > 0)
-    spans = store(spans, "redactions").withColumnRenamed("row_key", "_key")
+    spans = find_spans(docs.select(text), [], text).select("row_key", F.array_sort(F.concat("base", "learned")).alias("_spans")).filter(F.size("_spans") > 0)
+    spans = store(spans.dropDuplicates(["row_key"]), "redactions").withColumnRenamed("row_key", "_key")
 
     def step(state: Column, s: Column) -> Column:
         gap = F.substr(body, state["at"] + 1, s["start"] - state["at"])
