@@ -29,9 +29,9 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Before signatures are made, sets whose shingles hardly occur elsewhere are put
 #: aside. That is judged by about so many shingles of a set, chosen by hash: of
-#: a linked set, over three quarters occur elsewhere; a sixth of them suffices.
+#: a linked set, four in five or more occur elsewhere; one in three suffices.
 #: The chance that a linked set fails is below 1e-12.
-PROBES, SHARED = 48, 1 / 6
+PROBES, SHARED = 64, 1 / 3
 #: Sets compared with each other in one task.
 BLOCK = 2000
 #: Sets with fewer shingles also have their least hashes as signatures where two thirds of a part are empty.
@@ -209,8 +209,9 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     shared = (F.min("node").over(each) != F.max("node").over(each)).alias("shared")
     seen = probes.select("node", "counted", shared).filter("counted").groupBy("node").agg(F.avg(F.col("shared").cast("int")).alias("share"))
     chosen = classes.join(seen.filter(F.col("share") >= SHARED), "node", "left_semi").select("node", "set_id", "row_key")
-    texts = keyed.join(store(chosen, "chosen"), "row_key").select("node", "set_id", "text")
-    sets = store(texts.mapInArrow(_sets(size), "node long, n long, shingles binary"), "sets").dropDuplicates(["node"])
+    # The chosen rows grow with the corpus, so they are never broadcast. Equal rows give equal sets twice, which does no harm.
+    texts = keyed.join(store(chosen, "chosen").hint("merge"), "row_key").select("node", "set_id", "text")
+    sets = store(texts.mapInArrow(_sets(size), "node long, n long, shingles binary"), "sets")
 
     grouped = components(_links(sets, percent))
     named = classes.join(grouped, "node").select("node", "root", "first_id")
