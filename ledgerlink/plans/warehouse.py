@@ -18,14 +18,15 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.functions.hashing import row_hash
 from ledgerlink.operators import certification, ledger, reconcile
 from ledgerlink.plans import build
-from ledgerlink.schemas import CONTROL_RESULTS, FACT, RUN_LOG as RUN_LOG_SCHEMA, TIEOUT
+from ledgerlink.schemas import CONTROL_RESULTS, FACT, GRAIN, RUN_LOG as RUN_LOG_SCHEMA, TIEOUT
 from ledgerlink.session import configure
 from ledgerlink.sources import runlog, tables
 
@@ -183,6 +184,18 @@ def refresh_fact(
     return tables.read_table(spark, wh.fact, FACT) if read_back else None
 
 
+def _beside_final(rows: DataFrame, target: DataFrame) -> DataFrame:
+    """New rows of cells that aren't FINAL, with the stored FINAL rows that share their keys.
+
+    An upsert replaces all rows of a key, so the FINAL ones go along unchanged.
+    """
+    final = target.where(F.col("certification_status") == "FINAL")
+    new, old = rows.alias("new"), final.alias("old")
+    same_cell = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in GRAIN]
+    fresh = new.join(old, reduce(Column.__and__, same_cell), "left_anti")
+    return fresh.unionByName(final.join(fresh.select("tieout_key").distinct(), "tieout_key", "left_semi"))
+
+
 def refresh_tieout(
     spark: SparkSession,
     journal: DataFrame,
@@ -198,8 +211,9 @@ def refresh_tieout(
     The window is every posting date on or after ``as_of - window_days``
     (inclusive, no upper bound), or exactly ``dates`` for a backfill. Both
     sides are read from the stored fact and the journal with the same date
-    filter, which prunes the fact's partitions. Keys that hold a FINAL
-    (certified) row are not touched.
+    filter, which prunes the fact's partitions. FINAL (certified) rows stay as
+    they are; other spellings of the same entity share their key and are
+    recomputed beside them.
     """
     configure(spark)
     if dates is not None:
@@ -215,8 +229,7 @@ def refresh_tieout(
         entries = build.entries_from_raw(journal).where(gl_filter)
         rows = reconcile.tieout_from_sides(fact, entries)
         if target is not None:
-            certified = target.where(F.col("certification_status") == "FINAL").select("tieout_key")
-            rows = rows.join(certified.distinct(), "tieout_key", "left_anti")
+            rows = _beside_final(rows, target)
         return rows, None
 
     tables.upsert(
@@ -267,13 +280,11 @@ def certify(
 
     def changes(target):
         certified = certification.certify_periods(target, approvals, resolutions)
-        moved = certified.where(F.col("certification_status") == "FINAL").join(
-            target.where(F.col("certification_status") == "FINAL").select("tieout_key").distinct(),
-            "tieout_key",
-            "left_anti",
-        )
+        new, old = certified.alias("new"), target.where(F.col("certification_status") == "FINAL").alias("old")
+        same_cell = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in GRAIN]
+        moved = new.where(F.col("certification_status") == "FINAL").join(old, reduce(Column.__and__, same_cell), "left_anti")
         keys = moved.select("tieout_key").distinct()
-        return certified.join(keys, "tieout_key", "left_semi"), None
+        return _beside_final(certified.join(keys, "tieout_key", "left_semi"), target), None
 
     tables.upsert(
         spark, wh.tieout, TIEOUT, "tieout_key", "posting_date",

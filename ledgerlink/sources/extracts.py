@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,13 +34,17 @@ def read_extract(
 ) -> DataFrame:
     """Read one extract with its declared schema, every column nullable.
 
-    Parquet footers are checked against the declaration first (a metadata
-    read), so a mistyped column fails the job instead of yielding rows. CSV
+    The footers of all Parquet files are checked against the declaration first
+    (a metadata read), so a mistyped column fails the job instead of yielding rows. CSV
     extracts are read with a header and ``FAILFAST``, so an unparsable value
     fails the read.
     """
     if file_format == "parquet":
-        _check_fits(path, schema, spark.read.parquet(path).schema)
+        try:
+            found = spark.read.option("mergeSchema", True).parquet(path).schema
+        except PySparkException as error:
+            raise ExtractSchemaError(f"the files of {path} disagree on a column's type") from error
+        _check_fits(path, schema, found)
         return spark.read.schema(schema).parquet(path)
     if file_format == "csv":
         return (

@@ -81,6 +81,27 @@ def test_tieout_window_is_inclusive_and_keeps_older_dates(spark, scratch):
     assert tables.read_table(spark, wh.run_log, RUN_LOG).count() == 2
 
 
+def test_other_spellings_are_kept_beside_certified_cells(spark, scratch):
+    wh = _wh(scratch)
+    warehouse.refresh_fact(spark, R.settlements(spark, {"event_id": "e1"}), R.merchants(spark), wh, "f1")
+    journal = R.journal(spark, {"je_id": "j1"})
+    warehouse.refresh_tieout(spark, journal, wh, "t1", as_of=R.D0)
+    approve = lambda *names: spark.createDataFrame([(R.D0, n, "x", T) for n in names], "posting_date date, legal_entity string, approved_by string, approved_at timestamp_ntz")
+    nothing = spark.createDataFrame([], "posting_date date, legal_entity string, currency string, resolution_code string, resolved_at timestamp_ntz")
+    settled = lambda entity: spark.createDataFrame([(R.D0, entity, "USD", "TIMING", T)], nothing.schema)
+    warehouse.certify(spark, wh, approve("ENT_A"), nothing, "c1")
+
+    more = journal.unionByName(R.journal(spark, {"je_id": "j2", "entity": "ent_a ", "credit": 5000}))
+    rows = warehouse.refresh_tieout(spark, more, wh, "t2", as_of=R.D0).collect()
+    assert len({r.tieout_key for r in rows}) == 1
+    found = {r.legal_entity: (r.gl_net, r.certification_status) for r in rows}
+    other = next(name for name in found if name != "ENT_A")
+    assert found == {"ENT_A": (Decimal("10.00"), "FINAL"), other: (Decimal("5000.00"), "PROVISIONAL")}
+
+    rows = warehouse.certify(spark, wh, approve(other), settled(other), "c2").collect()
+    assert {r.legal_entity: r.certification_status for r in rows} == {"ENT_A": "FINAL", other: "FINAL"}
+
+
 def test_certified_cells_survive_refreshes(spark, scratch):
     wh = _wh(scratch)
     d = R.D0
