@@ -116,6 +116,7 @@ def full_build(
 ) -> DataFrame:
     """First run: store the fact and the tie-out, run the controls, log the run.
 
+    Repeated over stored tables, it rebuilds all but the certified cells.
     ``control_results(fact, tieout)`` returns the control result table for
     the stored tables; it is written beside them. Control failures are
     reported there and never stop the build. Returns the stored tie-out.
@@ -123,9 +124,12 @@ def full_build(
     configure(spark)
     started = runlog.utc_now()
     fact = store_fact(spark, wh, build.fact_from_raw(settlements, merchants))
-    tieout = store_tieout(
-        spark, wh, reconcile.tieout_from_sides(fact, build.entries_from_raw(journal))
-    )
+    rows = reconcile.tieout_from_sides(fact, build.entries_from_raw(journal)).select(*TIEOUT.fieldNames())
+    certified = _certified_cells(spark, wh, run_id)
+    if certified is not None:
+        fresh = rows.alias("new").join(certified.alias("old"), _same_cell(), "left_anti")
+        rows = fresh.unionByName(certified)
+    tieout = store_tieout(spark, wh, rows)
     if control_results is not None:
         results = control_results(fact, tieout).select(*CONTROL_RESULTS.fieldNames())
         results.coalesce(1).write.mode("overwrite").parquet(f"{wh.controls}/run_id={run_id}")
@@ -184,15 +188,30 @@ def refresh_fact(
     return tables.read_table(spark, wh.fact, FACT) if read_back else None
 
 
+def _certified_cells(spark: SparkSession, wh: Warehouse, run_id: str) -> DataFrame | None:
+    """The stored FINAL rows, copied aside so that the tie-out can be overwritten.
+
+    A run stopped while it overwrote the table finds them in its earlier copy.
+    """
+    copy = wh.work(run_id, "certified")
+    stored = tables.read_table_or_none(spark, wh.tieout, TIEOUT)
+    if stored is not None:
+        stored.where(F.col("certification_status") == "FINAL").write.mode("append").parquet(copy)
+    kept = tables.read_table_or_none(spark, copy, TIEOUT)
+    return None if kept is None else kept.dropDuplicates(list(GRAIN))
+
+
+def _same_cell() -> Column:
+    return reduce(Column.__and__, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in GRAIN])
+
+
 def _beside_final(rows: DataFrame, target: DataFrame) -> DataFrame:
     """New rows of cells that aren't FINAL, with the stored FINAL rows that share their keys.
 
     An upsert replaces all rows of a key, so the FINAL ones go along unchanged.
     """
     final = target.where(F.col("certification_status") == "FINAL")
-    new, old = rows.alias("new"), final.alias("old")
-    same_cell = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in GRAIN]
-    fresh = new.join(old, reduce(Column.__and__, same_cell), "left_anti")
+    fresh = rows.alias("new").join(final.alias("old"), _same_cell(), "left_anti")
     return fresh.unionByName(final.join(fresh.select("tieout_key").distinct(), "tieout_key", "left_semi"))
 
 
@@ -281,8 +300,7 @@ def certify(
     def changes(target):
         certified = certification.certify_periods(target, approvals, resolutions)
         new, old = certified.alias("new"), target.where(F.col("certification_status") == "FINAL").alias("old")
-        same_cell = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in GRAIN]
-        moved = new.where(F.col("certification_status") == "FINAL").join(old, reduce(Column.__and__, same_cell), "left_anti")
+        moved = new.where(F.col("certification_status") == "FINAL").join(old, _same_cell(), "left_anti")
         keys = moved.select("tieout_key").distinct()
         return _beside_final(certified.join(keys, "tieout_key", "left_semi"), target), None
 
@@ -293,19 +311,6 @@ def certify(
     return tables.read_table(spark, wh.tieout, TIEOUT)
 
 
-def landing_days(
-    settlements: DataFrame, journal: DataFrame, start: dt.date, end: dt.date
-) -> list[dt.date]:
-    """Days in ``[start, end]`` on which any settlement or journal row landed."""
-    days = (
-        settlements.select(F.to_date("source_updated_at").alias("d"))
-        .unionByName(journal.select(F.to_date("created_at").alias("d")))
-        .where(F.col("d").between(F.lit(start), F.lit(end)))
-        .distinct()
-    )
-    return sorted(r[0] for r in days.collect())
-
-
 def replay_daily(
     spark: SparkSession,
     settlements: DataFrame,
@@ -319,13 +324,11 @@ def replay_daily(
     """Replay each day's landed rows through the fact and tie-out refreshes.
 
     For day d the landed data is every row with a change time before d + 1
-    day. A day on which nothing landed repeats the previous day's inputs, so
-    its refreshes would rewrite identical rows: such days are skipped, which
-    leaves the same tables. Each day's steps run under the run id
+    day. Every day runs, also one on which nothing landed: rows from before
+    ``start`` may still be waiting. Each day's steps run under the run id
     ``<label>-<d>``, so a stopped replay resumes after its last completed day.
     """
-    days = landing_days(settlements, journal, start, end)
-    for day in days:
+    for day in (start + dt.timedelta(days=n) for n in range((end - start).days + 1)):
         run_id = f"{label}-{day.isoformat()}"
         cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
         landed_s = landed_before(settlements, "source_updated_at", cutoff)

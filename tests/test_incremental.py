@@ -127,6 +127,12 @@ def test_certified_cells_survive_refreshes(spark, scratch):
     assert tables.read_table(spark, wh.fact, FACT).count() == 2
     assert tables.read_table(spark, wh.tieout, TIEOUT).count() == 1
 
+    more = j1.unionByName(R.journal(spark, {"je_id": "k", "currency": "EUR", "credit": 3}))
+    rows = warehouse.full_build(spark, s2, more, R.merchants(spark), wh, "run-3").collect()
+    found = {r.currency: (r.certification_status, r.settlement_net, r.gl_net) for r in rows}
+    assert len(rows) == 2 and found["USD"] == ("FINAL", Decimal("10.00"), Decimal("10.00"))
+    assert found["EUR"][0] == "PROVISIONAL" and found["EUR"][2] == Decimal("3.00")
+
 
 def test_resolution_settles_a_variance_only_when_latest(spark, scratch):
     from ledgerlink.operators.certification import certify_periods

@@ -1,4 +1,4 @@
-"""Daily replay: skipping idle days is exact and a resumed replay ends the same."""
+"""Daily replay: every day runs, and a resumed replay ends the same."""
 
 from __future__ import annotations
 
@@ -71,3 +71,18 @@ def test_resumed_replay_ends_like_a_full_one(spark, scratch):
     warehouse.replay_daily(spark, s, j, m, resumed, DAY, DAY + dt.timedelta(days=3))
     warehouse.replay_daily(spark, s, j, m, resumed, DAY, end)
     assert _rows(spark, resumed) == _rows(spark, full)
+
+
+def test_idle_first_day_takes_what_landed_before(spark, scratch):
+    s, j, m = _inputs(spark)
+    idle = DAY + dt.timedelta(days=1)
+    wh = warehouse.Warehouse(f"{scratch}/idle")
+    (row,) = warehouse.replay_daily(spark, s, j, m, wh, idle, idle).collect()
+    assert (row.posting_date, row.settlement_net, row.gl_net) == (DAY, 10, 10)
+
+
+def test_days_before_any_landing_store_empty_tables(spark, scratch):
+    s, j, m = _inputs(spark)
+    wh = warehouse.Warehouse(f"{scratch}/early")
+    (row,) = warehouse.replay_daily(spark, s, j, m, wh, DAY - dt.timedelta(days=1), DAY).collect()
+    assert row.posting_date == DAY
