@@ -131,12 +131,16 @@ def full_build(
         rows = fresh.unionByName(certified)
     tieout = store_tieout(spark, wh, rows)
     if control_results is not None:
-        results = control_results(fact, tieout).select(*CONTROL_RESULTS.fieldNames())
-        results.coalesce(1).write.mode("overwrite").parquet(f"{wh.controls}/run_id={run_id}")
+        _store_controls(control_results(fact, tieout), wh, run_id)
     log_run(spark, wh, tieout, run_id, started)
     return tieout
 
 
+def _store_controls(results: DataFrame, wh: Warehouse, run_id: str) -> None:
+    results = results.select(*CONTROL_RESULTS.fieldNames())
+    results.repartition(1).write.mode("overwrite").parquet(f"{wh.controls}/run_id={run_id}")
+
+
 def refresh_fact(
     spark: SparkSession,
     settlements: DataFrame,
@@ -267,11 +271,25 @@ def incremental_run(
     run_id: str,
     as_of: dt.date,
     retract: bool = False,
+    control_results=None,
+    late_corrections: bool = False,
 ) -> DataFrame:
-    """Refresh the fact, then the tie-out window, then log the whole tie-out."""
+    """Refresh the fact, then the tie-out window, run the controls, log the whole tie-out.
+
+    ``control_results`` is as in ``full_build``. With ``late_corrections`` the
+    dates before the window on which this run changed the fact are recomputed too.
+    """
     started = runlog.utc_now()
-    refresh_fact(spark, settlements, merchants, wh, run_id, retract=retract)
+    fact = refresh_fact(spark, settlements, merchants, wh, run_id, retract=retract)
     tieout = refresh_tieout(spark, journal, wh, run_id, as_of)
+    if late_corrections:
+        cutoff = as_of - dt.timedelta(days=TIEOUT_WINDOW_DAYS)
+        changed = tables.affected_partitions(spark, wh.work(run_id, "fact"))
+        late = [date for date in changed if date is not None and date < cutoff]
+        if late:
+            tieout = backfill(spark, journal, wh, f"{run_id}-late", late)
+    if control_results is not None:
+        _store_controls(control_results(fact, tieout), wh, run_id)
     log_run(spark, wh, tieout, run_id, started)
     return tieout
 

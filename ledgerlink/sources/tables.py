@@ -1,9 +1,9 @@
 """Stored tables on Parquet: clustered publishing, keyed upserts and reads.
 
 Tables are date-partitioned folders, so a date filter prunes storage. An
-upsert rewrites only the partitions it touches: the dates of the changed rows
-and the dates the same keys held before, since a correction can move a row
-to another date. The new content of those partitions is staged first and
+upsert rewrites only the partitions it changes: the dates of new or different
+rows and the dates the same keys held before, since a correction can move a row
+to another date. Rows that are stored already, alike in every column, rewrite nothing. The new content of those partitions is staged first and
 then swapped in with a dynamic partition overwrite; a partition left without
 rows is overwritten with an empty file. Staging and a completion marker live
 in a work folder named by the caller, so re-running an interrupted upsert
@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -113,6 +113,32 @@ def affected_partitions(spark: SparkSession, work_dir: str) -> list:
     return [r[0] for r in spark.read.parquet(f"{work_dir}/affected").collect()]
 
 
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Store an intermediate result, so that it is computed once and its size is known."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _values(df: DataFrame, column: str) -> list:
+    return [r[0] for r in df.select(column).distinct().collect()]
+
+
+def _changed_partitions(
+    target: DataFrame, change_rows: DataFrame, touched: DataFrame, key: str, partition_by: str
+) -> list:
+    """Partition values whose stored rows differ from what the changes make of them.
+
+    The stored keys are matched first, from two columns; Spark sends the touched
+    keys to them when they are few. Only partitions with a match are read whole.
+    There, rows that the changes merely repeat cancel out.
+    """
+    holding = _values(target.select(partition_by, key).join(touched, key, "left_semi"), partition_by)
+    replaced = target.where(partition_filter(partition_by, holding)).join(touched, key, "left_semi")
+    balance = change_rows.withColumn("_n", F.lit(1)).unionByName(replaced.withColumn("_n", F.lit(-1)))
+    differing = balance.groupBy(*change_rows.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    return _values(differing, partition_by)
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -131,7 +157,6 @@ def upsert(
     in either is removed and all change rows are inserted, so repeated keys
     replace and insert together, and a deleted key without change rows leaves
     no row. Nothing else is deleted. Applying the same changes again changes nothing.
-    Returns the stored table.
     """
     applied = f"{work_dir}/applied"
     staged_path = f"{work_dir}/staged"
@@ -142,78 +167,49 @@ def upsert(
     if path_exists(spark, applied):
         return
 
-    plan_schema = StructType([schema[partition_by], StructField("has_rows", BooleanType())])
-    plan = None
     if not path_exists(spark, affected_path):
         target = read_table_or_none(spark, path, schema)
         change_rows, delete_keys = changes(target)
-        change_path = f"{work_dir}/changes"
-        change_rows.select(*columns).write.mode("overwrite").parquet(change_path)
-        change_rows = spark.read.schema(schema).parquet(change_path).select(*columns)
+        change_rows = _write_and_read(change_rows.select(*columns), f"{work_dir}/changes")
         steps.done("changes")
-        touched = change_rows.select(key)
-        if delete_keys is not None:
-            touched = touched.unionByName(delete_keys.select(key))
-        touched = touched.distinct()
-
-        # One pass decides which partitions to rewrite and which keep rows:
-        # a stored partition is affected when it holds a touched key, and it
-        # keeps rows when it also holds untouched ones or receives changes.
-        dates = change_rows.select(partition_by, F.lit(True).alias("has_rows"))
-        if target is not None:
-            flagged = (
-                target.select(partition_by, key)
-                .join(touched.withColumn("_touched", F.lit(True)), key, "left")
-                .groupBy(partition_by)
-                .agg(
-                    F.max(F.col("_touched").isNotNull()).alias("_affected"),
-                    (F.count_if(F.col("_touched").isNull()) > 0).alias("has_rows"),
-                )
-                .where(F.col("_affected"))
-                .select(partition_by, "has_rows")
-            )
-            dates = dates.unionByName(flagged)
-        plan = [
-            (r[0], r[1])
-            for r in dates.groupBy(partition_by).agg(F.max("has_rows").alias("has_rows")).collect()
-        ]
-        affected = [value for value, _ in plan]
-        steps.done("affected partitions")
-
         if target is None:
-            content = change_rows
+            affected, content = _values(change_rows, partition_by), change_rows
         else:
-            kept = target.where(partition_filter(partition_by, affected)).join(
-                touched, key, "left_anti"
-            )
-            content = kept.unionByName(change_rows)
-        content.write.mode("overwrite").parquet(staged_path)
-        spark.createDataFrame(plan, plan_schema).coalesce(1).write.mode("overwrite").parquet(
-            affected_path
-        )
+            touched = change_rows.select(key)
+            if delete_keys is not None:
+                touched = touched.unionByName(_write_and_read(delete_keys.select(key), f"{work_dir}/deletes"))
+            affected = _changed_partitions(target, change_rows, touched, key, partition_by)
+            in_affected = partition_filter(partition_by, affected)
+            kept = target.where(in_affected).join(touched, key, "left_anti")
+            content = kept.unionByName(change_rows.where(in_affected))
+        steps.done("affected partitions")
+        if affected:
+            content.write.mode("overwrite").parquet(staged_path)
+        spark.createDataFrame([(v,) for v in affected], StructType([schema[partition_by]])).coalesce(
+            1
+        ).write.mode("overwrite").parquet(affected_path)
         steps.done("staging")
+    else:
+        affected = affected_partitions(spark, work_dir)
 
-    if plan is None:
-        plan = [(r[0], r[1]) for r in spark.read.schema(plan_schema).parquet(affected_path).collect()]
-    affected = [value for value, _ in plan]
-    present = {value for value, has_rows in plan if has_rows}
-    staged = spark.read.schema(schema).parquet(staged_path).select(*columns)
-    if present:
-        (
-            _clustered(staged, partition_by, sort_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(path)
-        )
-    steps.done("overwrite")
     data_schema = StructType([f for f in schema.fields if f.name != partition_by])
-    for value in affected:
-        if value not in present:
+    if affected:
+        staged = read_table(spark, staged_path, schema)
+        present = _values(staged, partition_by)
+        if present:
+            (
+                _clustered(staged, partition_by, sort_by)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition_by)
+                .parquet(path)
+            )
+        for value in set(affected) - set(present):
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
                 partition_path(path, partition_by, value)
             )
-    if not present and not affected and not path_exists(spark, path):
+    elif not path_exists(spark, path):
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(path)
-    spark.createDataFrame([(path,)], "table string").write.mode("overwrite").parquet(applied)
-    steps.done("emptied partitions and marker")
+    steps.done("overwrite")
+    spark.range(1).write.mode("overwrite").parquet(applied)
+    steps.done("marker")
