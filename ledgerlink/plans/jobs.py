@@ -487,6 +487,17 @@ def build_and_log(
     )
 
 
+def refresh_and_log(
+    spark: SparkSession, source_dir: str, wh: warehouse.Warehouse, run_id: str, as_of: dt.date
+) -> DataFrame:
+    """Daily run after the first build: refresh, late corrections, controls and run log."""
+    s, j, m = _settlements(spark, source_dir), _journal(spark, source_dir), _merchants(spark, source_dir)
+    return warehouse.incremental_run(
+        spark, s, j, m, wh, run_id, as_of, late_corrections=True,
+        control_results=lambda f, t: control_results(spark, source_dir, f, t),
+    )
+
+
 def tieout_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """First daily run: store fact and tie-out, run controls, log; the stored tie-out."""
     wh = new_warehouse(spark, "full-build")

@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerlink.plans import warehouse
-from ledgerlink.schemas import FACT, RUN_LOG, TIEOUT
+from ledgerlink.schemas import CONTROL_RESULTS, FACT, RUN_LOG, TIEOUT
 from ledgerlink.sources import tables
 from tests import rows as R
 
@@ -81,6 +81,28 @@ def test_tieout_window_is_inclusive_and_keeps_older_dates(spark, scratch):
     assert tables.read_table(spark, wh.run_log, RUN_LOG).count() == 2
 
 
+def test_late_corrections_and_controls_on_request(spark, scratch):
+    wh = _wh(scratch)
+    first = R.settlements(spark, {"event_id": "old"}, {"event_id": "same", "event_ts": T + dt.timedelta(days=1)})
+    journal = R.journal(spark, {"je_id": "j"})
+    warehouse.full_build(spark, first, journal, R.merchants(spark), wh, "run-1")
+    late = {"event_id": "old", "net_amount": 25, "source_updated_at": T + dt.timedelta(days=40)}
+    checked = []
+
+    def controls(fact, tieout):
+        checked.append((fact.count(), tieout.count()))
+        return spark.createDataFrame([], CONTROL_RESULTS)
+
+    tieout = warehouse.incremental_run(
+        spark, first.unionByName(R.settlements(spark, late)), journal, R.merchants(spark), wh, "run-2",
+        R.D0 + dt.timedelta(days=40), control_results=controls, late_corrections=True,
+    )
+    assert checked == [(2, 2)]
+    cells = {r.posting_date: (r.settlement_net, r.gl_net, r.variance) for r in tieout.collect()}
+    assert cells[R.D0] == (Decimal("25.00"), Decimal("10.00"), Decimal("15.00"))
+    assert tables.affected_partitions(spark, wh.work("run-2-late", "tieout")) == [R.D0]
+
+
 def test_other_spellings_are_kept_beside_certified_cells(spark, scratch):
     wh = _wh(scratch)
     warehouse.refresh_fact(spark, R.settlements(spark, {"event_id": "e1"}), R.merchants(spark), wh, "f1")

@@ -58,6 +58,17 @@ def test_repeated_keys_replace_all_and_reapply_changes_nothing(spark, scratch):
     assert sorted(once, key=str) == sorted([("a", 5, D1), ("a", 6, D3), ("b", 3, D1)], key=str)
     _upsert(spark, path, f"{scratch}/w3", [("a", 5, D1), ("a", 6, D3)])
     assert _content(spark, path) == once
+    assert tables.affected_partitions(spark, f"{scratch}/w3") == []
+
+
+def test_only_partitions_with_different_rows_are_rewritten(spark, scratch):
+    path = f"{scratch}/t"
+    _upsert(spark, path, f"{scratch}/w1", [("a", 1, D1), ("b", None, D2), ("c", 3, None), ("c", 3, None)])
+    _upsert(spark, path, f"{scratch}/w2", [("a", 2, D1), ("b", None, D2), ("c", 3, None)])
+    assert set(tables.affected_partitions(spark, f"{scratch}/w2")) == {D1, None}
+    assert sorted(tuple(r) for r in tables.read_table(spark, path, SCHEMA).fillna({"v": 0}).select("k", "v").collect()) == [
+        ("a", 2), ("b", 0), ("c", 3)
+    ]
 
 
 def test_deletes_remove_stored_rows_only(spark, scratch):
