@@ -23,8 +23,9 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: A word with a digit or an at sign may be an identifier.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: A run of words with digits on one line may be an identifier, and so may a word with an at sign.
+_NUMBER = r"[^\s0-9@]*+[0-9][^\s@]*+(?!\S)"
+CANDIDATE = rf"(?<!\S)(?:{_NUMBER}(?:[ \t]++{_NUMBER})*+|[^\s0-9@]*+[0-9@]\S*+)"
 
 #: A context counts from so many different seeds on; contexts and values, from this score on.
 MIN_SEEDS, MIN_SCORE = 5, 0.8
@@ -95,6 +96,15 @@ def _context(before: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(before, r"(\S{1,40})\s*$", 1)), F.lit(""))
 
 
+def _before_base(run: Column) -> Column:
+    """A candidate up to the first of its words that touches a base span; its value is empty if that is the first word."""
+    touching = lambda kind: F.filter(kind, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"]))
+    first = F.least(*[F.array_min(F.transform(touching(k), lambda b: b["start"])) for k in KINDS])
+    value = F.regexp_replace(F.substr(run["value"], F.lit(1), F.greatest(first - run["start"], F.lit(0))), r"(?:^|\s++)\S*+\z", "")
+    cut = F.struct(run["start"].alias("start"), (run["start"] + F.length(value)).alias("end"), value.alias("value"), run["before"].alias("before"))
+    return F.when(first.isNull(), run).otherwise(cut)
+
+
 def find_spans(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """For each row ``base`` and ``learned``: arrays of (start, order, end, kind), sorted; beside the columns in ``keep``.
 
@@ -106,7 +116,11 @@ def find_spans(docs: DataFrame, keep: list[str], text: str = "text") -> DataFram
     rows = docs.select(*keep, body.alias("_text")).withColumn("row_key", F.xxhash64(*keep, "_text"))
     found = rows.withColumns(base_spans(F.col("_text")) | {"candidate": F.when(F.rlike("_text", F.lit("[0-9@]")), matches(F.col("_text"), CANDIDATE)).otherwise(F.array().cast(SPAN))})
     short = lambda column: F.transform(column, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.xxhash64(F.lower(m["value"])).alias("value"), _context(m["before"]).alias("context")))
-    found = store(found.select(*keep, "row_key", *[short(F.col(c)).alias(c) for c in (*KINDS, "candidate")]), "spans")
+    # A learned value may be followed by other numbers, so the first word of a run is looked up as well.
+    head = lambda value: F.regexp_extract(value, r"^\S+", 0)
+    heads = lambda column: F.transform(column, lambda m: F.struct(F.xxhash64(F.lower(head(m["value"]))).alias("value"), (m["start"] + F.length(head(m["value"]))).alias("end")))
+    found = found.withColumn("candidate", F.filter(F.transform("candidate", _before_base), lambda m: m["value"] != ""))
+    found = store(found.select(*keep, "row_key", *[short(F.col(c)).alias(c) for c in (*KINDS, "candidate")], heads(F.col("candidate")).alias("head")), "spans")
 
     def tagged(kind: str) -> Column:
         return F.transform(kind, lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"), m["end"].alias("end"), F.lit(kind).alias("kind")))
@@ -114,9 +128,7 @@ def find_spans(docs: DataFrame, keep: list[str], text: str = "text") -> DataFram
     base = F.array_sort(F.concat(*[tagged(k) for k in KINDS]))
     seeds = [found.select("row_key", F.explode(k).alias("m"), F.lit(k).alias("kind")) for k in KINDS]
     seeds = reduce(DataFrame.unionByName, seeds).select(F.col("m.value").alias("value"), F.col("m.context").alias("context"), "kind")
-    # Base spans may hold several words, so candidates that touch one are parts of it.
-    free = F.filter("candidate", lambda c: ~F.exists(F.col("base"), lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
-    unknown = found.withColumn("base", base).select("row_key", F.explode(free).alias("m")).select("row_key", "m.*").filter("context is not null")
+    unknown = found.select("row_key", F.explode(F.arrays_zip("candidate", "head")).alias("m")).select("row_key", "m.candidate.*", "m.head").filter("context is not null")
     unknown = store(unknown, "candidates")
 
     # One row for each context, value and kind known for the value; hot contexts shrink before they are shuffled.
@@ -137,7 +149,10 @@ def find_spans(docs: DataFrame, keep: list[str], text: str = "text") -> DataFram
     order = F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)]), F.col("kind"))
     best = Window.partitionBy("value").orderBy(F.desc("score"), order)
     chosen = values.filter(F.col("score") >= MIN_SCORE).withColumn("place", F.row_number().over(best)).filter("place = 1").select("value", "kind")
-    spans = unknown.join(store(chosen, "learned-values"), "value").select("row_key", F.struct("start", order.alias("order"), "end", "kind").alias("span"))
+    whole = unknown.select("row_key", "start", "end", "value")
+    first = unknown.filter(F.col("head.end") < F.col("end")).select("row_key", "start", "head.end", "head.value")
+    spans = whole.unionByName(first).join(store(chosen, "learned-values"), "value").select("row_key", F.struct("start", order.alias("order"), "end", "kind").alias("span"))
+    spans = spans.groupBy("row_key", "span.start").agg(F.max_by("span", "span.end").alias("span"))
     learned = store(spans.groupBy("row_key").agg(F.array_sort(F.collect_set("span")).alias("learned")), "learned-spans")
     empty = F.array().cast(learned.schema["learned"].dataType)
     return found.withColumn("base", base).join(learned, "row_key", "left").select(*keep, "row_key", "base", F.coalesce("learned", empty).alias("learned"))

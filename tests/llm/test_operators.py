@@ -170,6 +170,15 @@ def test_personal_data_is_found_and_learned(spark):
     assert clean[23] == "<EMAIL><EMAIL> 1.2.3.999 and <CARD>"
 
 
+def test_learned_values_may_hold_spaces(spark):
+    # Made-up numbers: the last ones lack the plus sign that the fixed pattern needs.
+    texts = [f"our hotline: +1 (555) 010-{1000 + i} works" for i in range(20)]
+    texts += ["our hotline: (555) 010-1234 works", "hotline: 555-0199", "try 555-0199 24 hours", "room 12 +1 (555) 010-1000 7"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.redact(table).collect()}
+    assert [clean[i] for i in range(20, 24)] == ["our hotline: <PHONE> works", "hotline: <PHONE>", "try <PHONE> 24 hours", "room 12 <PHONE>"]
+
+
 def test_licences_match_in_other_spellings(spark):
     mit = (licenses.TEXTS / "MIT.txt").read_text()
     texts = ["Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", ""), mit[:-40], "text\nLICENCED under the Apache Licence, version 2.0.", None]
