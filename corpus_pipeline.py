@@ -27,8 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id. Texts without words stay."""
     found = similar.similar_components(docs).filter("n_shingles > 0")
-    first = found.groupBy("component_id").agg(F.min(F.struct("id", "row_key")).alias("first"), F.count("*").alias("n"))
-    groups = found.withColumnRenamed("component_id", "group").join(first.filter("n > 1"), F.col("group").eqNullSafe(F.col("component_id")))
+    first = found.groupBy("component").agg(F.min(F.struct("id", "row_key")).alias("first"), F.count("*").alias("n"))
+    groups = found.join(first.filter("n > 1"), "component")
     spare = groups.groupBy("row_key").agg(F.count("*").alias("rows"), F.any_value(F.col("row_key") == F.col("first.row_key")).alias("stays"))
     spare = store(spare.filter("not stays or rows > 1"), "spare")
     marked = docs.select(*COLUMNS).withColumn("row_key", F.xxhash64("doc_id", "text")).join(spare, "row_key", "left")

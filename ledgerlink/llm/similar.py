@@ -207,12 +207,14 @@ def _likely(rows: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ``id``, ``row_key``, ``n_shingles``, ``component_id`` (the smallest id reachable by links).
+    """Per row: ``id``, ``row_key``, ``n_shingles``, ``component_id`` (the smallest id reachable by links), ``component``.
 
     Sets are linked when 100 * intersection >= percent * union. Texts with fewer
     than ``size`` words have their whole word sequence as one shingle. Empty and
     NULL texts have no shingle and no links: their component is their own id.
     Rows without an id never name a component unless it has no other rows.
+    ``component`` is made from the shingle sets, so it tells components apart even
+    if ids are repeated or missing; it is NULL for texts without a shingle.
     ``row_key`` is a hash of id and text, by which the result can be joined to the rows.
     """
     keyed = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(id_column, text).alias("row_key"), F.col(text).cast("string").alias("text"))
@@ -234,10 +236,10 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     grouped = components(_links(sets, percent))
     named = classes.join(grouped, "node").select("node", "root", "first_id")
     least = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = named.join(least, "root").select("node", "component_id")
-    known = classes.join(linked, "node", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"))
+    linked = named.join(least, "root").select("node", "root", "component_id")
+    known = classes.join(linked, "node", "left").select("set_id", F.coalesce("component_id", "first_id").alias("component_id"), F.coalesce("root", "node").alias("component"))
     out = profiles.join(store(known, "components"), "set_id", "left")
-    return out.select("id", "row_key", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+    return out.select("id", "row_key", "n_shingles", F.coalesce("component_id", "id").alias("component_id"), "component")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

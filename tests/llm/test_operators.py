@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerlink.llm import bpe, licenses, mixing, pii, quality, repeats, similar, token_files, topk, warc
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -79,6 +80,16 @@ def test_components_equal_all_pairs(docs, rows):
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(40)) for _ in range(7)]
+    ids = [None, None, None, 5, 5, 6, 7]
+    rows = [(i, t, "en", "s", None) for i, t in zip(ids, texts, strict=True)] + [(8, texts[5], "en", "s", None), (None, texts[0], "en", "s", None)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
+    assert [r.doc_id for r in kept if r.text == texts[5]] == [6]
+
+
 def test_repeated_strings_are_removed(docs, rows):
     data = {i: (t or "").encode() for i, t, *_ in rows}
     times = Counter(d[p : p + 200] for d in data.values() for p in range(len(d) - 199))
