@@ -178,6 +178,8 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A string told before stays told, so a single new occurrence counts as repeated.
         if tell.any():
             flags = pa.table({"row_key": now["key"][tell], "start": now["start"][tell], "found": np.left_shift(1, now["bit"][tell])})
+            # Equal rows report the same string more than once; each bit may be added only once.
+            flags = flags.group_by(["row_key", "start", "found"]).aggregate([])
             yield from flags.group_by(["row_key", "start"]).aggregate([("found", "sum")]).rename_columns(["row_key", "start", "found"]).to_batches()
         last = np.concatenate([np.full(earlier, rank[0]), rank[rows[row]]])[first] == rank[-1]
         held = {k: v[first[last]] for k, v in now.items()}

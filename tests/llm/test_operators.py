@@ -103,6 +103,15 @@ def test_repeated_strings_are_removed(docs, rows):
         assert found[i].n_spans == np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1)
 
 
+@pytest.mark.parametrize("copies", [2, 3])
+def test_rows_held_several_times_are_removed_as_repeats(spark, copies):
+    rng = random.Random(copies)
+    text, other = ("".join(rng.choices("abcdefghij ", k=n)) for n in (260, 300))
+    table = spark.createDataFrame([(1, text)] * copies + [(2, other)], "doc_id long, text string").coalesce(1)
+    found = sorted((r.doc_id, bytes(r.kept).decode(), r.n_removed) for r in repeats.remove_repeats(table, ["doc_id"]).collect())
+    assert found == [(1, "", 260)] * copies + [(2, other, 0)]
+
+
 def test_mix_meets_its_targets(spark, docs):
     sized = docs.select("doc_id", "source", mixing.word_count(docs.text).alias("size"), mixing.draw("doc_id", "text").alias("draw"))
     found = mixing.mix(sized, mixing.rotating_weights(sized)).collect()
