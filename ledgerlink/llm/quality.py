@@ -3,7 +3,8 @@
 Every document gets word, line and symbol counts. Documents that pass the fixed
 rules are compared with documents of their own language and source: the centre
 and spread of each group's statistics come from a minimum-covariance-determinant
-(MCD) estimate, so the junk in a group doesn't widen its own limits. Documents
+(MCD) estimate, so the junk in a group doesn't widen its own limits. The fewer
+rows a group has, the more its spread is drawn towards its language's. Documents
 too far away, by squared Mahalanobis distance, are rejected.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import words as w
@@ -25,8 +26,8 @@ MAX_REPEAT_PERCENT = 50
 #: Share of a group that the estimate rests on, and rounds of refinement.
 CORE_SHARE = 0.75
 ROUNDS = 3
-#: A group with fewer rows uses the estimate of its language, or of the whole table.
-MIN_GROUP = 300
+#: The spread within a language counts as much as so many rows of each group, so it matters less the larger the group.
+DRAWN = 100
 #: Spread that is always tolerated: characters a word, log symbols a word, share
 #: of duplicate lines, share of repeated words. Clean texts hardly vary in the last three.
 TOLERATED = (0.25, 0.04, 0.12, 0.12)
@@ -92,21 +93,18 @@ def _features() -> list[Column]:
     return [F.col("word_chars") / n, F.log1p(F.col("n_symbols") / n), F.col("n_dup_lines") / F.greatest(F.lit(8.0), n / 12), F.col("n_repeat_words") / n]
 
 
-def _inverses(tolerated: tuple[float, ...]):
-    """Per group: sums of the core rows -> centre and inverse covariance."""
+def _inverses(tolerated: tuple[float, ...], drawn: int):
+    """Per group: scatter of its core rows and of its language's -> inverse covariance."""
     d = len(tolerated)
 
     def run(batches):
         for rows in batches:
-            centre, inverse = [], []
-            for n, sums, squares in zip(rows["n"], rows["sums"], rows["squares"], strict=True):
-                mean = np.asarray(sums, float) / n
-                cov = np.asarray(squares, float).reshape(d, d) / n - np.outer(mean, mean)
+            inverse = []
+            for n, own, n_all, common in zip(rows["n"], rows["scatter"], rows["n_all"], rows["common"], strict=True):
+                cov = (np.asarray(own, float) + drawn * np.asarray(common, float) / n_all).reshape(d, d) / (n + drawn)
                 # The core lacks the outer quarter; for normal data its variance is about half.
-                cov = 2.0 * cov + np.diag(np.square(tolerated))
-                centre.append(mean.tolist())
-                inverse.append(np.linalg.inv(cov).ravel().tolist())
-            yield rows[["stratum"]].assign(centre=centre, inverse=inverse)
+                inverse.append(np.linalg.inv(2.0 * cov + np.diag(np.square(tolerated))).ravel().tolist())
+            yield rows[["stratum", "centre"]].assign(inverse=inverse)
 
     return run
 
@@ -116,22 +114,17 @@ def _distance(d: int) -> Column:
     return sum((off[i] * off[j] * F.col("inverse")[i * d + j] for i in range(d) for j in range(d)), F.lit(0.0))
 
 
-def outlier_distances(rows: DataFrame, groups: list[str], x: list[Column], tolerated: tuple[float, ...], min_group: int = MIN_GROUP, share: float = CORE_SHARE, rounds: int = ROUNDS) -> DataFrame:
+def outlier_distances(rows: DataFrame, groups: list[str], x: list[Column], tolerated: tuple[float, ...], drawn: int = DRAWN, share: float = CORE_SHARE, rounds: int = ROUNDS) -> DataFrame:
     """Add ``distance``, the squared robust distance of each row from its group.
 
     Groups are the combinations of the columns ``groups``; NULL is a value like
-    others. A group with fewer than ``min_group`` rows is pooled with the small
-    groups that share its first column, and those pools, if small, with each other.
-    Rows that tie at the border of the core all belong to it.
+    others. Each group has its own centre. Its spread is averaged with the spread
+    within all groups that share its first column, which weighs as much as ``drawn``
+    rows. Rows that tie at the border of the core all belong to it.
     """
     d = len(tolerated)
     keys = [F.coalesce(F.concat(F.lit("="), F.col(g).cast("string")), F.lit("-")) for g in groups]
-    named = rows.withColumns({"x": F.array(*x), "fine": F.to_json(F.array(*keys)), "coarse": keys[0]})
-    sizes = named.groupBy("fine", "coarse").agg(F.count("*").alias("n"))
-    small = F.when(F.col("n") < min_group, F.col("n")).otherwise(0)
-    pooled = sizes.withColumn("pool", F.sum(small).over(Window.partitionBy("coarse")))
-    stratum = F.when(F.col("n") >= min_group, F.col("fine")).when(F.col("pool") >= min_group, F.col("coarse")).otherwise("all")
-    named = store(named.join(pooled.select("fine", stratum.alias("stratum")), "fine").drop("fine", "coarse"), "statistics")
+    named = store(rows.withColumns({"x": F.array(*x), "stratum": F.to_json(F.array(*keys)), "wide": keys[0]}), "statistics")
 
     # The first core lies around the medians; each round then takes the rows nearest the last estimate.
     def median(i: int) -> Column:
@@ -140,16 +133,19 @@ def outlier_distances(rows: DataFrame, groups: list[str], x: list[Column], toler
     identity = [1.0 / (t * t) if i == j else 0.0 for i, t in enumerate(tolerated) for j in range(d)]
     estimate = named.groupBy("stratum").agg(F.array(*[median(i) for i in range(d)]).alias("centre")).withColumn("inverse", F.array(*map(F.lit, identity)))
     for _ in range(rounds):
-        near = named.join(estimate, "stratum").select("stratum", "x", _distance(d).alias("distance"))
+        near = named.join(estimate, "stratum").select("stratum", "wide", "x", _distance(d).alias("distance"))
         border = near.groupBy("stratum").agg(F.percentile_approx("distance", share, 1000).alias("border"))
         core = near.join(border, "stratum").filter("distance <= border")
-        sums = core.groupBy("stratum").agg(
+        sums = core.groupBy("stratum", "wide").agg(
             F.count("*").alias("n"),
             F.array(*[F.sum(F.col("x")[i]) for i in range(d)]).alias("sums"),
             F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(d) for j in range(d)]).alias("squares"),
         )
-        estimate = store(sums.mapInPandas(_inverses(tolerated), "stratum string, centre array<double>, inverse array<double>"), "estimate")
-    return named.join(estimate, "stratum").withColumn("distance", _distance(d)).drop("x", "stratum", "centre", "inverse")
+        scatter = [F.col("squares")[i * d + j] - F.col("sums")[i] * F.col("sums")[j] / F.col("n") for i in range(d) for j in range(d)]
+        own = store(sums.select("stratum", "wide", "n", F.transform("sums", lambda s: s / F.col("n")).alias("centre"), F.array(*scatter).alias("scatter")), "scatter")
+        common = own.groupBy("wide").agg(F.sum("n").alias("n_all"), F.array(*[F.sum(F.col("scatter")[i]) for i in range(d * d)]).alias("common"))
+        estimate = store(own.join(common, "wide").drop("wide").mapInPandas(_inverses(tolerated, drawn), "stratum string, centre array<double>, inverse array<double>"), "estimate")
+    return named.join(estimate, "stratum").withColumn("distance", _distance(d)).drop("x", "stratum", "wide", "centre", "inverse")
 
 
 def judge(docs: DataFrame, keep: list[str], lang: str = "lang", source: str = "source", max_distance: float = MAX_DISTANCE) -> DataFrame:

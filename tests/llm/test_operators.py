@@ -63,6 +63,15 @@ def test_counts_and_verdict(docs, rows):
         assert r.kept != r.base_failed  # these texts have no outliers
 
 
+def test_small_languages_are_judged_by_themselves(spark):
+    rng = random.Random(7)
+    text = lambda size: " ".join("".join(rng.choices("abcdefghijklmnop", k=max(1, round(rng.gauss(size, 1))))) for _ in range(80))
+    rows = [(i, text(9), "fi", "web", None) for i in range(280)] + [(i, text(4), "vi", "web", None) for i in range(280, 340)]
+    rows += [(340, text(4).replace(" ", " #|# "), "vi", "web", None), (341, text(9), "vi", "web", None), (342, text(4), "ga", "web", None)]
+    found = quality.judge(spark.createDataFrame(rows, SCHEMA), ["doc_id"])
+    assert sorted(r.doc_id for r in found.filter("not kept").collect()) == [340, 341]
+
+
 def test_components_equal_all_pairs(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
