@@ -5,7 +5,8 @@ patterns are the seeds. The word before a seed is a context. Contexts and the
 values seen in them form a graph, and scores travel along it: a context is worth
 the share of its values that are known to be of its kind, and a value is worth
 as much as its contexts together. Values that no pattern describes, but that
-occur in trustworthy contexts, are reported with the kind of those contexts.
+occur in trustworthy contexts, are reported with the kind of those contexts. They
+then count as known in all their contexts, until no more values are learned.
 """
 
 from __future__ import annotations
@@ -27,9 +28,8 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _NUMBER = r"[^\s0-9@]*+[0-9][^\s@]*+(?!\S)"
 CANDIDATE = rf"(?<!\S)(?:{_NUMBER}(?:[ \t]++{_NUMBER})*+|[^\s0-9@]*+[0-9@]\S*+)"
 
-#: A context counts from so many different seeds on; contexts and values, from this score on.
+#: A context counts from so many different seeds on, learned ones included; a value, from this score on.
 MIN_SEEDS, MIN_SCORE = 5, 0.8
-ROUNDS = 2
 #: Characters before a span in which its context word is looked for.
 NEAR = 60
 
@@ -135,20 +135,24 @@ def find_spans(docs: DataFrame, keep: list[str], text: str = "text") -> DataFram
     edges = seeds.filter("context is not null").unionByName(unknown.select("value", "context", F.lit(None).cast("string").alias("kind"))).distinct()
     edges = store(edges, "context-graph")
     size = edges.groupBy("context").agg(F.count("*").alias("values"))
-    known = edges.filter("kind is not null").groupBy("context", "kind").agg(F.count("*").alias("seeds"))
-    seeded = store(known.filter(F.col("seeds") >= MIN_SEEDS).join(size, "context"), "contexts")
-    worth = seeded.withColumn("worth", F.col("seeds") / F.col("values"))
-    for turn in range(ROUNDS):
-        links = edges.filter("kind is null").select("context", "value").join(worth.select("context", "kind", "worth"), "context")
+    known = store(edges.filter("kind is not null").groupBy("context", "kind").agg(F.count("*").alias("seeds")), "seeds")
+    links = edges.filter("kind is null").select("context", "value")
+    # Learned values are seeds of the next round, in all their contexts. More seeds never lower a score, so this ends.
+    seeds, before = known, None
+    while True:
+        counted = seeds.groupBy("context", "kind").agg(F.sum("seeds").alias("seeds")).filter(F.col("seeds") >= MIN_SEEDS)
+        worth = store(counted.join(size, "context").select("context", "kind", (F.col("seeds") / F.col("values")).alias("worth")), "contexts")
         missed = F.exp(F.sum(F.log(F.greatest(1 - F.col("worth"), F.lit(1e-9)))))
-        values = links.groupBy("value", "kind").agg((1 - missed).alias("score"))
-        if turn < ROUNDS - 1:
-            gained = links.select("context", "kind", "value").join(values.filter(F.col("score") >= MIN_SCORE), ["value", "kind"]).groupBy("context", "kind").agg(F.sum("score").alias("gained"))
-            worth = seeded.join(gained, ["context", "kind"], "left")
-            worth = store(worth.withColumn("worth", F.least(F.lit(1.0), (F.col("seeds") + F.coalesce("gained", F.lit(0.0))) / F.col("values"))).drop("gained"), "contexts")
+        values = links.join(worth, "context").groupBy("value", "kind").agg((1 - missed).alias("score"))
+        values = store(values.filter(F.col("score") >= MIN_SCORE), "values")
+        now = values.count()
+        if now == 0 or (before is not None and now <= before):
+            break
+        before = now
+        seeds = known.unionByName(links.join(values, "value").groupBy("context", "kind").agg(F.count("*").alias("seeds")))
     order = F.element_at(F.create_map(*[F.lit(x) for i, k in enumerate(KINDS) for x in (k, i)]), F.col("kind"))
     best = Window.partitionBy("value").orderBy(F.desc("score"), order)
-    chosen = values.filter(F.col("score") >= MIN_SCORE).withColumn("place", F.row_number().over(best)).filter("place = 1").select("value", "kind")
+    chosen = values.withColumn("place", F.row_number().over(best)).filter("place = 1").select("value", "kind")
     whole = unknown.select("row_key", "start", "end", "value")
     first = unknown.filter(F.col("head.end") < F.col("end")).select("row_key", "start", "head.end", "head.value")
     spans = whole.unionByName(first).join(store(chosen, "learned-values"), "value").select("row_key", F.struct("start", order.alias("order"), "end", "kind").alias("span"))

@@ -208,6 +208,15 @@ def test_learned_values_may_hold_spaces(spark):
     assert [clean[i] for i in range(20, 24)] == ["our hotline: <PHONE> works", "hotline: <PHONE>", "try <PHONE> 24 hours", "room 12 <PHONE>"]
 
 
+def test_learned_values_make_new_contexts_count(spark):
+    # Made-up numbers: "fax:" and "desk:" never precede one that the fixed pattern describes.
+    texts = [f"hotline: +1 (555) 010-{1000 + i} works" for i in range(60)] + [f"hotline: 555-{i:04}" for i in range(8)]
+    texts += [f"fax: 555-{i:04}" for i in range(10)] + [f"desk: 555-{i:04}" for i in range(2, 12)] + ["order 555-0011 or 77"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = [r.text for r in pii.redact(table).orderBy("doc_id").collect()]
+    assert clean[68:] == ["fax: <PHONE>"] * 10 + ["desk: <PHONE>"] * 10 + ["order <PHONE> or 77"]
+
+
 def test_licences_match_in_other_spellings(spark):
     mit = (licenses.TEXTS / "MIT.txt").read_text()
     texts = ["Copyright (c) 2020 Someone\n\n" + mit.upper().replace(",", ""), mit[:-40], "text\nLICENCED under the Apache Licence, version 2.0.", None]
