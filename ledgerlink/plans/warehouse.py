@@ -262,6 +262,24 @@ def refresh_tieout(
     return tables.read_table(spark, wh.tieout, TIEOUT) if read_back else None
 
 
+def _late_postings(spark: SparkSession, journal: DataFrame, wh: Warehouse, cutoff: dt.date) -> list[dt.date]:
+    """Posting dates before ``cutoff`` on which the journal no longer gives the stored postings.
+
+    Certified cells stay as they are, so they don't count. An entry that moved to
+    another date or cell counts for both.
+    """
+    postings = [*GRAIN, "gl_net", "gl_entry_count", "gl_min_created_at", "gl_max_created_at"]
+    older = F.col("posting_date") < F.lit(cutoff)
+    zero = F.lit(0).cast("decimal(38,2)")
+    stored = tables.read_table(spark, wh.tieout, TIEOUT).where(older)
+    final = stored.where(F.col("certification_status") == "FINAL")
+    before = stored.where(F.col("has_gl_activity") & ~F.col("certification_status").eqNullSafe("FINAL")).select(postings)
+    now = reconcile.gl_totals(build.entries_from_raw(journal).where(older)).withColumn("gl_net", F.coalesce("gl_net", zero))
+    now = now.alias("new").join(final.alias("old"), _same_cell(), "left_anti").select(postings)
+    changed = now.exceptAll(before).unionByName(before.exceptAll(now))
+    return [row[0] for row in changed.select("posting_date").distinct().collect()]
+
+
 def incremental_run(
     spark: SparkSession,
     settlements: DataFrame,
@@ -277,7 +295,8 @@ def incremental_run(
     """Refresh the fact, then the tie-out window, run the controls, log the whole tie-out.
 
     ``control_results`` is as in ``full_build``. With ``late_corrections`` the
-    dates before the window on which this run changed the fact are recomputed too.
+    dates before the window are recomputed too on which this run changed the fact,
+    or on which journal entries were posted or corrected since they were stored.
     """
     started = runlog.utc_now()
     fact = refresh_fact(spark, settlements, merchants, wh, run_id, retract=retract)
@@ -285,9 +304,10 @@ def incremental_run(
     if late_corrections:
         cutoff = as_of - dt.timedelta(days=TIEOUT_WINDOW_DAYS)
         changed = tables.affected_partitions(spark, wh.work(run_id, "fact"))
-        late = [date for date in changed if date is not None and date < cutoff]
+        late = {date for date in changed if date is not None and date < cutoff}
+        late.update(_late_postings(spark, journal, wh, cutoff))
         if late:
-            tieout = backfill(spark, journal, wh, f"{run_id}-late", late)
+            tieout = backfill(spark, journal, wh, f"{run_id}-late", sorted(late))
     if control_results is not None:
         _store_controls(control_results(fact, tieout), wh, run_id)
     log_run(spark, wh, tieout, run_id, started)

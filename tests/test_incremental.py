@@ -103,6 +103,26 @@ def test_late_corrections_and_controls_on_request(spark, scratch):
     assert tables.affected_partitions(spark, wh.work("run-2-late", "tieout")) == [R.D0]
 
 
+def test_late_journal_entries_alone_reach_older_dates(spark, scratch):
+    wh = _wh(scratch)
+    day = lambda n: R.D0 + dt.timedelta(days=n)
+    events = R.settlements(spark, *[{"event_id": f"e{n}", "event_ts": T + dt.timedelta(days=n)} for n in range(4)])
+    first = R.journal(spark, *[{"je_id": f"j{n}", "posting_date": day(n)} for n in range(3)])
+    warehouse.full_build(spark, events, first, R.merchants(spark), wh, "run-1")
+    created = T + dt.timedelta(days=40)
+    late = R.journal(
+        spark,
+        {"je_id": "new", "posting_date": day(0), "credit": 5, "created_at": created},
+        {"je_id": "j1", "posting_date": day(3), "created_at": created},  # moved from day 1
+    )
+    tieout = warehouse.incremental_run(
+        spark, events, first.unionByName(late), R.merchants(spark), wh, "run-2", day(40), late_corrections=True,
+    )
+    nets = {r.posting_date: r.gl_net for r in tieout.collect()}
+    assert nets == {day(0): Decimal("15.00"), day(1): Decimal("0.00"), day(2): Decimal("10.00"), day(3): Decimal("10.00")}
+    assert sorted(tables.affected_partitions(spark, wh.work("run-2-late", "tieout"))) == [day(0), day(1), day(3)]
+
+
 def test_other_spellings_are_kept_beside_certified_cells(spark, scratch):
     wh = _wh(scratch)
     warehouse.refresh_fact(spark, R.settlements(spark, {"event_id": "e1"}), R.merchants(spark), wh, "f1")
