@@ -1,7 +1,7 @@
 """Licence scan: whole texts and lines looked up among known licences by canonical digest.
 
-Copies of a licence differ in case, punctuation, line breaks, copyright lines and
-spelling. Once these are made alike, a copy has the same digest as the licence,
+Copies of a licence differ in case, punctuation, line breaks, titles, copyright
+statements and spelling. Once these are made alike, a copy has the same digest as the licence,
 and a hash join finds it. Parts of a licence and changed licences don't match.
 """
 
@@ -29,19 +29,34 @@ NOTICES = {
 SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement",
     "organisation": "organization", "merchantibility": "merchantability", "copyright owner": "copyright holder",
+    "https": "http", "modify and or distribute": "modify and distribute",
+    "59 temple place suite 330 boston ma 02111 1307": "51 franklin street fifth floor boston ma 02110 1301",
     "this work is licensed": "licensed", "this software is licensed": "licensed", "this file is licensed": "licensed",
 }
 TEXTS = Path(__file__).with_name("license_texts")
 #: No notice is longer, so longer lines aren't looked up one by one; whole texts of any length are.
 LONGEST_NOTICE = 400
+#: Where the terms end; copies often lack the advice that follows.
+END = "END OF TERMS AND CONDITIONS"
+
+_YEAR = r"(?:[0-9]{4}|(?i:19yy|[<\[{(]+(?:year|yyyy|date)))"
+_LEGAL = r"(?:Holder|Owner|Notice|Licen[cs]e|Law|Act|Right|Treat|Statement|Disclaimer|And|Or)"
+#: A line that states who holds the copyright, not one that goes on about copyright in wrapped terms.
+STATEMENT = (
+    r"(?m)^[^\p{L}\p{N}\n©]*(?:(?i:copyright)[ \t:,]*(?:(?i:\(c\)|©)|" + _YEAR + r")|©|(?i:\(c\))[ \t]*(?:(?i:copyright)|" + _YEAR + r")"
+    r"|Copyright[ \t]+(?:by[ \t]+)?(?!" + _LEGAL + r")\p{Lu}|(?i:all rights reserved)[^\p{L}\p{N}\n]*$)[^\n]*$"
+)
+#: A first line that only names a short licence, in lower case.
+TITLE = r"\A[^\p{L}\p{N}]*+(?=[^\n]*licen[cs]e)(?:(?:the|mit|expat|x11|isc|bsd|new|revised|modified|simplified|[23]|two|three|clause|licen[cs]e)\b[^\p{L}\p{N}\n]*+)++\n(?=\s*+\S)"
 
 
 def canonical(text: Column) -> Column:
-    """The text without copyright lines, in lower-case words parted by single spaces, in one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright\b|\(c\)|©)[^\n]*$", " ")
+    """The text without its title and copyright statements, in lower-case words parted by single spaces, in one spelling."""
+    text = F.regexp_replace(F.lower(F.regexp_replace(text, STATEMENT, " ")), TITLE, " ")
     text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, one in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {one} "))
+    text = F.regexp_replace(text, r" neither the names? of .{1,100}? nor the names of ", " neither the name of the copyright holder nor the names of ")
     return F.trim(text)
 
 
@@ -50,8 +65,12 @@ def digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license`` and ``text`` of the licences and notices that come with the library."""
-    rows = [(path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+    """``license`` and ``text`` of the licences and notices that come with the library.
+
+    A file is named after its licence; what follows an underscore tells versions of the text apart.
+    """
+    rows = [(path.stem.split("_")[0], path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+    rows += [(name, text[: text.index(END) + n]) for name, text in rows if END in text for n in (0, len(END))]
     return spark.createDataFrame(rows + [(name, text) for name, texts in NOTICES.items() for text in texts], "license string, text string")
 
 

@@ -8,6 +8,7 @@ import io
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -225,6 +226,20 @@ def test_licences_match_in_other_spellings(spark):
     assert found == {0: ("MIT", []), 1: (None, []), 2: (None, ["Apache-2.0"]), 3: (None, [])}
 
 
+def test_usual_copies_of_whole_licences_match(spark):
+    known = licenses.known_licenses(spark)
+    files = [(path.stem.split("_")[0], path.read_text()) for path in sorted(licenses.TEXTS.glob("*.txt"))]
+    text = {name: (licenses.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "ISC", "BSD-3-Clause", "Apache-2.0")}
+    wrapped = lambda name, width: "\n\n".join(textwrap.fill(part, width) for part in text[name].split("\n\n"))
+    copies = [("MIT", f"{title}\n\nCopyright (c) 2020 Someone\n\n{text['MIT']}") for title in ("MIT License", "The MIT License (MIT)")]
+    copies += [("ISC", f"ISC License\n\nCopyright 2020 Someone\n\n{wrapped('ISC', width)}") for width in range(60, 90)]
+    copies += [("BSD-3-Clause", f"BSD 3-Clause License\n\nCopyright (c) 2020, Someone\nAll rights reserved.\n\n{wrapped('BSD-3-Clause', 79)}")]
+    copies += [("Apache-2.0", text["Apache-2.0"].split("   APPENDIX:")[0]), (None, text["Apache-2.0"][:5000])]
+    rows = files + copies
+    found = licenses.scan(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string"), known, ["doc_id"]).collect()
+    assert {r.doc_id: r.text_license for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.judge(none, ["doc_id"]).count() == 0
