@@ -34,8 +34,6 @@ SPELLINGS = {
     "this work is licensed": "licensed", "this software is licensed": "licensed", "this file is licensed": "licensed",
 }
 TEXTS = Path(__file__).with_name("license_texts")
-#: No notice is longer, so longer lines aren't looked up one by one; whole texts of any length are.
-LONGEST_NOTICE = 400
 #: Where the terms end; copies often lack the advice that follows.
 END = "END OF TERMS AND CONDITIONS"
 
@@ -85,7 +83,7 @@ def scan(docs: DataFrame, known: DataFrame, keep: list[str], text: str = "text")
     body = F.col("_text")
     rows = docs.select(*keep, F.col(text).cast("string").alias("_text")).withColumn("_row", F.monotonically_increasing_id())
     # A cheap sign keeps most lines from being rewritten: every notice names a licence or its terms.
-    likely = F.filter(F.split(body, "\n"), lambda line: (F.length(line) <= LONGEST_NOTICE) & F.rlike(line, F.lit("(?i)licen[cs]e|permission|released")))
+    likely = F.filter(F.split(body, "\n"), lambda line: F.rlike(line, F.lit("(?i)licen[cs]e|permission|released")))
     lines = F.transform(likely, lambda line: F.struct(digest(line).alias("digest"), F.lit(False).alias("whole")))
     whole = F.array(F.struct(digest(body).alias("digest"), F.lit(True).alias("whole")))
     units = rows.select(*keep, "_row", F.explode(F.concat(whole, F.coalesce(lines, F.array().cast("array<struct<digest: string, whole: boolean>>")))).alias("_unit"))

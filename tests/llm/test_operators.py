@@ -240,6 +240,13 @@ def test_usual_copies_of_whole_licences_match(spark):
     assert {r.doc_id: r.text_license for r in found} == {i: name for i, (name, _) in enumerate(rows)}
 
 
+def test_licences_on_one_long_line_match(spark):
+    line = " ".join((licenses.TEXTS / "MIT.txt").read_text().split())
+    table = spark.createDataFrame([(1, f"about this program\n{line}\nand more")], "doc_id long, text string")
+    (row,) = licenses.scan(table, licenses.known_licenses(spark), ["doc_id"]).collect()
+    assert (row.text_license, row.notices) == (None, ["MIT"])
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     none = spark.createDataFrame([], SCHEMA)
     assert quality.judge(none, ["doc_id"]).count() == 0
