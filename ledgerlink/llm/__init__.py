@@ -13,6 +13,9 @@ Each module holds one operator with its own general interface, and one
 * ``bpe``        - byte-level BPE encoding and decoding
 * ``quality``    - quality rules and robust multivariate outliers
 * ``warc``       - WARC archives with one gzip member per record
+* ``whitening``  - whitening of embeddings by shifted Cholesky QR
+* ``chats``      - reply trees formatted as training conversations (takes DataFrames only)
+* ``ranked_search`` - ranked lexical search over sorted lists
 
 Nothing else in the library imports this package.
 """
