@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
@@ -29,7 +30,6 @@ _TO_ESCAPE = rf"([<\[])(?=\\*(?:{_TAILS}))"
 _ESCAPED = re.compile(rf"([<\[])\\(?=\\*(?:{_TAILS}))")
 #: Turns that one row of a formatted conversation holds at most.
 TURNS = 32
-FORMATTED = "tree_id {0}, branch int, part long, parts long, text string, loss array<struct<start:int,end:int>>"
 
 
 def escape(text: Column) -> Column:
@@ -46,37 +46,38 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     ``messages`` has ``tree_id``, ``message_id``, ``parent_id`` and ``score``. A
     branch's score is the sum over its messages, NULL counting as 0; equal ones
-    go by the smaller id of the leaf. A message whose parent is NULL or missing
-    is a root. Rows that repeat an id count once, with the smallest parent.
+    go by the smaller id of the leaf. A message whose parent is NULL, missing or in another
+    tree is a root. Rows that repeat an id count once, with the smallest parent.
     Messages that reply to each other in a circle have no root and no path.
     """
     parent = F.min(F.struct(F.col("parent_id").isNull(), "parent_id", "tree_id", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")))
-    nodes = messages.filter("message_id is not null").groupBy("message_id").agg(parent.alias("first")).select("message_id", "first.parent_id", "first.tree_id", "first.score")
-    known = nodes.select(F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
-    nodes = store(nodes.join(known, "parent_id", "left").select("message_id", F.expr("if(known, parent_id, null)").alias("up"), "tree_id", "score", F.lit(1).cast("long").alias("turns")), "replies")
-
-    # Each round, a message takes over what the ancestor that it knows has summed up, and that one's ancestor.
-    jumps, reach, count = [nodes], 1, nodes.count()
-    while reach <= count:
-        here = jumps[-1]
-        if here.filter("up is not null").isEmpty():
-            break
+    nodes = messages.filter("message_id is not null").groupBy("message_id").agg(parent.alias("first"))
+    nodes = store(nodes.select("message_id", F.col("first.parent_id").alias("up"), "first.tree_id", "first.score", F.lit(1).cast("long").alias("turns")), "messages")
+    sizes = nodes.groupBy("tree_id").agg(F.count("*").alias("size"))
+    sized = nodes.alias("n").join(sizes.alias("s"), F.col("n.tree_id").eqNullSafe(F.col("s.tree_id"))).select("n.*", "size")
+    own = sized.select(F.col("message_id").alias("up"), F.col("tree_id").alias("its_tree"), F.lit(True).alias("known"))
+    linked = sized.filter("up is not null").join(own, "up", "left").withColumn("up", F.expr("if(known and its_tree <=> tree_id, up, null)"))
+    jumps = [store(linked.select(sized.columns).unionByName(sized.filter("up is null")), "replies")]
+
+    # Each round, a message takes over what the ancestor that it knows has summed up, and that one's
+    # ancestor. Trees with no more messages than a jump is long are done.
+    while not (here := jumps[-1].filter(F.col("size") > 2 ** (len(jumps) - 1))).isEmpty():
         above = here.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("turns").alias("longer"))
-        jumps.append(store(here.join(above, "up", "left").select(
-            "message_id", F.col("next").alias("up"), "tree_id", (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"), (F.col("turns") + F.coalesce("longer", F.lit(0))).alias("turns"),
-        ), "replies"))
-        reach *= 2
+        further = here.filter("up is not null").join(above, "up").select(
+            "message_id", F.col("next").alias("up"), "tree_id", (F.col("score") + F.col("more")).alias("score"), (F.col("turns") + F.col("longer")).alias("turns"), "size",
+        )
+        jumps.append(store(further.unionByName(here.filter("up is null")), "replies"))
 
-    leaves = jumps[-1].filter("up is null").join(nodes.select(F.col("up").alias("message_id")).filter("message_id is not null").distinct(), "message_id", "left_anti")
+    done = reduce(DataFrame.unionByName, [rows.filter(F.col("size") <= 2**k) for k, rows in enumerate(jumps)])
+    parents = jumps[0].filter("up is not null").select(F.col("up").alias("message_id")).distinct()
     order = Window.partitionBy("tree_id").orderBy(F.desc("score"), "message_id")
-    chosen = leaves.withColumn("branch", F.row_number().over(order)).filter(F.col("branch") <= branches)
-    found = chosen.select("tree_id", "branch", "turns", "message_id", (F.col("turns") - 1).alias("turn"))
+    leaves = done.filter("up is null").join(parents, "message_id", "left_anti").withColumn("branch", F.row_number().over(order))
+    found = [store(leaves.filter(F.col("branch") <= branches).select("tree_id", "branch", "turns", "message_id", (F.col("turns") - 1).alias("turn")), "paths")]
     # From the leaf up, each known place adds the one that lies 2**k messages above it.
-    for k in range(len(jumps) - 2, -1, -1):
-        both = F.array(F.struct("message_id", "turn"), F.struct(F.col("up").alias("message_id"), (F.col("turn") - 2**k).alias("turn")))
-        places = F.filter(both, lambda p: p["message_id"].isNotNull())
-        found = found.join(jumps[k].select("message_id", "up"), "message_id", "left").select("tree_id", "branch", "turns", F.inline(places))
-    return found
+    for k in range(len(jumps) - 1, -1, -1):
+        far = reduce(DataFrame.unionByName, found).filter(F.col("turn") >= 2**k).join(jumps[k].select("message_id", "up"), "message_id")
+        found.append(store(far.select("tree_id", "branch", "turns", F.col("up").alias("message_id"), (F.col("turn") - 2**k).alias("turn")), "paths"))
+    return reduce(DataFrame.unionByName, found)
 
 
 def format_paths(messages: DataFrame, paths: DataFrame, trained: Sequence[str] = ("assistant",)) -> DataFrame:
@@ -188,5 +189,5 @@ def as_replies(turns: DataFrame) -> DataFrame:
 def format_conversations(turns: DataFrame) -> DataFrame:
     """Format plain conversations, store them, and report what the stored rows say of each."""
     messages = as_replies(turns)
-    formatted = store(format_paths(messages, store(best_paths(messages), "paths")), "conversations")
+    formatted = store(format_paths(messages, best_paths(messages)), "conversations")
     return digests(formatted).withColumnRenamed("tree_id", "conv_id")
