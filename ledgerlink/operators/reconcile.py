@@ -123,34 +123,27 @@ def align_sides(settlement: DataFrame, gl: DataFrame) -> DataFrame:
 
 def classify_variance(aligned: DataFrame) -> DataFrame:
     """Add variance, size, direction, share of ledger and both statuses."""
-    variance = F.col("variance")
+    variance = (F.col("settlement_net") - F.col("gl_net")).cast(TOTAL)
+    size = F.abs(variance).cast(TOTAL)
     has_s = F.col("has_settlement_activity")
     has_g = F.col("has_gl_activity")
-    return (
-        aligned.withColumn("variance", (F.col("settlement_net") - F.col("gl_net")).cast(TOTAL))
-        .withColumn("absolute_variance", F.abs(variance).cast(TOTAL))
-        .withColumn(
-            "variance_direction",
-            F.when(variance == 0, "NO_VARIANCE")
+    return aligned.withColumns(
+        {
+            "variance": variance,
+            "absolute_variance": size,
+            "variance_direction": F.when(variance == 0, "NO_VARIANCE")
             .when(variance > 0, "SETTLEMENT_GREATER_THAN_GL")
             .otherwise("GL_GREATER_THAN_SETTLEMENT"),
-        )
-        .withColumn(
-            "variance_pct_of_gl",
-            F.when(
+            "variance_pct_of_gl": F.when(
                 F.col("gl_net") != 0,
-                F.col("absolute_variance").cast("double")
-                / F.abs(F.col("gl_net")).cast("double"),
+                size.cast("double") / F.abs(F.col("gl_net")).cast("double"),
             ),
-        )
-        .withColumn("variance_status", F.when(variance == 0, "PASS").otherwise("FAIL"))
-        .withColumn(
-            "reconciliation_status",
-            F.when(~has_s & has_g, GL_ONLY)
+            "variance_status": F.when(variance == 0, "PASS").otherwise("FAIL"),
+            "reconciliation_status": F.when(~has_s & has_g, GL_ONLY)
             .when(has_s & ~has_g, SETTLEMENT_ONLY)
             .when(variance == 0, MATCHED)
             .otherwise(AMOUNT_VARIANCE),
-        )
+        }
     )
 
 
@@ -165,16 +158,15 @@ def triage(classified: DataFrame, high_at=100, hints: dict | None = None) -> Dat
     hint = F.when(status == GL_ONLY, hints[GL_ONLY])
     hint = hint.when(status == SETTLEMENT_ONLY, hints[SETTLEMENT_ONLY])
     hint = hint.when(status == AMOUNT_VARIANCE, hints[AMOUNT_VARIANCE]).otherwise(hints[MATCHED])
-    return (
-        classified.withColumn("needs_investigation", status != MATCHED)
-        .withColumn(
-            "investigation_priority",
-            F.when(status.isin(GL_ONLY, SETTLEMENT_ONLY), "HIGH")
+    return classified.withColumns(
+        {
+            "needs_investigation": status != MATCHED,
+            "investigation_priority": F.when(status.isin(GL_ONLY, SETTLEMENT_ONLY), "HIGH")
             .when(size >= F.lit(high_at), "HIGH")
             .when(size > 0, "MEDIUM")
             .otherwise("LOW"),
-        )
-        .withColumn("deterministic_root_cause_hint", hint)
+            "deterministic_root_cause_hint": hint,
+        }
     )
 
 
@@ -184,17 +176,15 @@ def seal_evidence(triaged: DataFrame) -> DataFrame:
     Run ids and run times never enter a hash, so rebuilding from the same
     inputs reproduces every hash.
     """
-    return (
-        triaged.withColumn(
-            "latest_source_activity_at",
-            F.greatest("latest_settlement_source_updated_at", "latest_gl_created_at"),
-        )
-        .withColumn("tieout_key", row_hash(*GRAIN))
-        .withColumn("evidence_hash", row_hash(*EVIDENCE_HASH_COLUMNS))
-        .withColumn("tieout_fingerprint", row_hash(*TIEOUT_FINGERPRINT_COLUMNS))
-        .withColumn("certification_status", F.lit("PROVISIONAL"))
-        .select(*TIEOUT_COLUMNS)
-    )
+    return triaged.withColumns(
+        {
+            "latest_source_activity_at": F.greatest("latest_settlement_source_updated_at", "latest_gl_created_at"),
+            "tieout_key": row_hash(*GRAIN),
+            "evidence_hash": row_hash(*EVIDENCE_HASH_COLUMNS),
+            "tieout_fingerprint": row_hash(*TIEOUT_FINGERPRINT_COLUMNS),
+            "certification_status": F.lit("PROVISIONAL"),
+        }
+    ).select(*TIEOUT_COLUMNS)
 
 
 def tieout_from_sides(

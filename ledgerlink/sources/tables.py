@@ -9,6 +9,11 @@ rows is overwritten with an empty file. Staging and a completion marker live
 in a work folder named by the caller, so re-running an interrupted upsert
 with the same work folder finishes it without applying anything twice. One
 writer per table is assumed.
+
+An index beside the table's partitions lists the partitions that ever held each
+key, in parts by the key's hash. An upsert looks up its keys there instead of
+scanning the keys of all history. Publishing a table anew removes its index,
+and the next upsert builds it again.
 """
 
 from __future__ import annotations
@@ -18,11 +23,13 @@ import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: Parts of a table's key index.
+INDEX_BUCKETS = 64
 
 log = logging.getLogger(__name__)
 
@@ -78,19 +85,12 @@ def _clustered(df: DataFrame, partition_by: str, sort_by=()) -> DataFrame:
     return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
 
 
-def publish_clustered(
-    df: DataFrame, path: str, partition_by: str, sort_by=(), mode: str = "overwrite"
-) -> None:
-    """Store ``df`` partitioned by ``partition_by`` and sorted by ``sort_by``.
+def publish_clustered(df: DataFrame, path: str, partition_by: str, sort_by=()) -> None:
+    """Replace the table at ``path`` by ``df``, partitioned by ``partition_by`` and sorted by ``sort_by``.
 
     NULL partition values get their own partition folder.
     """
-    (
-        _clustered(df, partition_by, sort_by)
-        .write.mode(mode)
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    _clustered(df, partition_by, sort_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 
 def partition_path(path: str, column: str, value) -> str:
@@ -123,16 +123,52 @@ def _values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+class KeyIndex:
+    """Which partitions have held a key of a stored table.
+
+    Entries are only ever added, so a key may list partitions that it has left. They are
+    added before the table changes, so a stop in between leaves no key unlisted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, partition_by: str):
+        # Spark skips folders with a leading underscore when it reads the table itself.
+        self.spark, self.entries, self.ready = spark, f"{path}/_keys/entries", f"{path}/_keys/ready"
+        self.key, self.value = key, partition_by
+        self.schema = StructType([schema[key], schema[partition_by], StructField("bucket", IntegerType())])
+
+    def _write(self, pairs: DataFrame, mode: str) -> None:
+        pairs.withColumn("bucket", self.bucket()).hint("rebalance", "bucket").write.mode(mode).partitionBy("bucket").parquet(self.entries)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(INDEX_BUCKETS)).cast("int")
+
+    def build(self, target: DataFrame) -> None:
+        """List all stored keys, unless that is done already."""
+        if not path_exists(self.spark, self.ready):
+            self._write(target.select(self.key, self.value), "overwrite")
+            self.spark.range(1).write.mode("overwrite").parquet(self.ready)
+
+    def holding(self, touched: DataFrame) -> DataFrame:
+        """The entries of the touched keys; only their buckets are read."""
+        buckets = [r[0] for r in touched.select(self.bucket()).distinct().collect()]
+        entries = self.spark.read.schema(self.schema).parquet(self.entries)
+        return entries.where(F.col("bucket").isin(*buckets)).select(self.key, self.value).join(touched.select(self.key), self.key, "left_semi")
+
+    def add(self, rows: DataFrame, listed: DataFrame) -> None:
+        """List the keys of ``rows`` under their partitions where ``listed`` does not do so."""
+        new, old = rows.select(self.key, self.value).distinct().alias("new"), listed.alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in (self.key, self.value)]
+        self._write(new.join(old, same[0] & same[1], "left_anti"), "append")
+
+
 def _changed_partitions(
-    target: DataFrame, change_rows: DataFrame, touched: DataFrame, key: str, partition_by: str
+    target: DataFrame, change_rows: DataFrame, touched: DataFrame, holding: list, key: str, partition_by: str
 ) -> list:
     """Partition values whose stored rows differ from what the changes make of them.
 
-    The stored keys are matched first, from two columns; Spark sends the touched
-    keys to them when they are few. Only partitions with a match are read whole.
-    There, rows that the changes merely repeat cancel out.
+    Only partitions that may hold a touched key are read whole. There, rows
+    that the changes merely repeat cancel out.
     """
-    holding = _values(target.select(partition_by, key).join(touched, key, "left_semi"), partition_by)
     replaced = target.where(partition_filter(partition_by, holding)).join(touched, key, "left_semi")
     balance = change_rows.withColumn("_n", F.lit(1)).unionByName(replaced.withColumn("_n", F.lit(-1)))
     differing = balance.groupBy(*change_rows.columns).agg(F.sum("_n").alias("_n")).where("_n <> 0")
@@ -148,6 +184,7 @@ def upsert(
     work_dir: str,
     changes: Callable[[DataFrame | None], tuple[DataFrame, DataFrame | None]],
     sort_by=(),
+    keys_move: bool = True,
 ) -> None:
     """Replace stored rows whose ``key`` is among the changes; insert the rest.
 
@@ -157,6 +194,9 @@ def upsert(
     in either is removed and all change rows are inserted, so repeated keys
     replace and insert together, and a deleted key without change rows leaves
     no row. Nothing else is deleted. Applying the same changes again changes nothing.
+
+    Where a key always lies in the same partition, ``keys_move=False`` spares the
+    index; ``delete_keys`` then has the partition column, too.
     """
     applied = f"{work_dir}/applied"
     staged_path = f"{work_dir}/staged"
@@ -175,16 +215,26 @@ def upsert(
         if target is None:
             affected, content = _values(change_rows, partition_by), change_rows
         else:
-            touched = change_rows.select(key)
+            names = [key] if keys_move else [key, partition_by]
+            touched = change_rows.select(*names)
             if delete_keys is not None:
-                touched = touched.unionByName(_write_and_read(delete_keys.select(key), f"{work_dir}/deletes"))
-            affected = _changed_partitions(target, change_rows, touched, key, partition_by)
+                touched = touched.unionByName(_write_and_read(delete_keys.select(*names), f"{work_dir}/deletes"))
+            if keys_move:
+                index = KeyIndex(spark, path, schema, key, partition_by)
+                index.build(target)
+                listed = index.holding(touched)
+                holding = _values(listed, partition_by)
+                index.add(change_rows, listed)
+            else:
+                holding = _values(touched, partition_by)
+            touched = touched.select(key)
+            affected = _changed_partitions(target, change_rows, touched, holding, key, partition_by)
             in_affected = partition_filter(partition_by, affected)
             kept = target.where(in_affected).join(touched, key, "left_anti")
             content = kept.unionByName(change_rows.where(in_affected))
         steps.done("affected partitions")
         if affected:
-            content.write.mode("overwrite").parquet(staged_path)
+            publish_clustered(content, staged_path, partition_by, sort_by)
         spark.createDataFrame([(v,) for v in affected], StructType([schema[partition_by]])).coalesce(
             1
         ).write.mode("overwrite").parquet(affected_path)
@@ -194,20 +244,20 @@ def upsert(
 
     data_schema = StructType([f for f in schema.fields if f.name != partition_by])
     if affected:
-        staged = read_table(spark, staged_path, schema)
-        present = _values(staged, partition_by)
+        staged = read_table_or_none(spark, staged_path, schema)
+        files = [] if staged is None else staged.inputFiles()
+        present = {part for file in files for part in file.split("/") if part.startswith(f"{partition_by}=")}
+        emptied = [partition_path(path, partition_by, v) for v in affected if partition_path("", partition_by, v)[1:] not in present]
         if present:
             (
-                _clustered(staged, partition_by, sort_by)
+                staged.sortWithinPartitions(partition_by, *sort_by)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(partition_by)
                 .parquet(path)
             )
-        for value in set(affected) - set(present):
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(
-                partition_path(path, partition_by, value)
-            )
+        for folder in emptied:
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(folder)
     elif not path_exists(spark, path):
         spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(path)
     steps.done("overwrite")

@@ -105,7 +105,7 @@ def test_resume_after_stop_between_staging_and_overwrite(spark, scratch, monkeyp
 
     # Stage the changes, then stop at the partition overwrite.
     with monkeypatch.context() as patch:
-        patch.setattr(tables, "_clustered", stop)
+        patch.setattr(tables, "partition_path", stop)
         try:
             _upsert(spark, path, f"{scratch}/w2", [("b", 20, D1)])
         except Stop:
@@ -120,3 +120,28 @@ def test_resume_after_stop_between_staging_and_overwrite(spark, scratch, monkeyp
     tables.upsert(spark, path, SCHEMA, "k", "d", f"{scratch}/w2", must_not_run)
     assert sorted(_content(spark, path), key=str) == sorted([("a", 1, D1), ("b", 20, D1)], key=str)
     assert tables.read_table(spark, path, SCHEMA).where("d = DATE'2026-03-02'").count() == 0
+
+
+def test_index_finds_moved_keys_and_is_rebuilt_after_publishing(spark, scratch):
+    path = f"{scratch}/t"
+    _upsert(spark, path, f"{scratch}/w1", [("a", 1, D1), ("b", 2, D2), ("c", 3, None)])
+    _upsert(spark, path, f"{scratch}/w2", [("a", 1, D3), ("c", 3, D1)])
+    index = tables.KeyIndex(spark, path, SCHEMA, "k", "d")
+    touched = spark.createDataFrame([("a",), ("c",), ("x",)], "k string")
+    assert {tuple(r) for r in index.holding(touched).collect()} == {("a", D1), ("a", D3), ("c", None), ("c", D1)}
+    tables.publish_clustered(_frame(spark, [("a", 5, D2)]), path, "d")
+    assert not tables.path_exists(spark, index.ready)
+    _upsert(spark, path, f"{scratch}/w3", [("a", 6, D1)])
+    assert _content(spark, path) == [("a", 6, D1)]
+
+
+def test_keys_that_never_move_need_no_index(spark, scratch):
+    path = f"{scratch}/t"
+    put = lambda work, rows, gone=(): tables.upsert(
+        spark, path, SCHEMA, "k", "d", f"{scratch}/{work}",
+        lambda target: (_frame(spark, rows), spark.createDataFrame(list(gone), "k string, d date")), keys_move=False,
+    )
+    put("w1", [("a", 1, D1), ("b", 2, D2), ("c", 3, D2)])
+    put("w2", [("a", 4, D1)], [("b", D2)])
+    assert _content(spark, path) == [("a", 4, D1), ("c", 3, D2)]
+    assert not os.path.exists(f"{path}/_keys")
