@@ -3,8 +3,11 @@
 * ``full_build``      - first run: fact and tie-out from all versions, controls, run log.
 * ``refresh_fact``    - upsert final events changed within a look-back of the
   fact's newest change time (optionally removing retracted events).
+* ``refresh_journal`` - keep the latest version of every journal line stored, so
+  that no run deduplicates the whole journal.
 * ``refresh_tieout``  - recompute a trailing window of posting dates (or chosen
   dates) and upsert those cells; certified cells are left alone.
+* ``correct_late_dates`` - replace older dates that late corrections changed.
 * ``incremental_run`` - fact refresh, tie-out refresh and run log, restart-safe.
 * ``certify``         - mark closed cells FINAL in the stored tie-out.
 * ``replay_daily``    - rebuild both tables by replaying each landing day.
@@ -17,6 +20,7 @@ finishes it and never logs it twice.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,12 +30,13 @@ from pyspark.sql import functions as F
 from ledgerlink.functions.hashing import row_hash
 from ledgerlink.operators import certification, ledger, reconcile
 from ledgerlink.plans import build
-from ledgerlink.schemas import CONTROL_RESULTS, FACT, GRAIN, RUN_LOG as RUN_LOG_SCHEMA, TIEOUT
+from ledgerlink.schemas import CONTROL_RESULTS, FACT, GRAIN, JOURNAL_LINES, RUN_LOG as RUN_LOG_SCHEMA, TIEOUT
 from ledgerlink.session import configure
 from ledgerlink.sources import runlog, tables
 
 MODEL_NAME = "merchant_payable_tieout"
 FACT_LOOKBACK_DAYS = 2
+JOURNAL_LOOKBACK_DAYS = 16
 TIEOUT_WINDOW_DAYS = 16
 
 
@@ -45,6 +50,10 @@ class Warehouse:
     def fact(self) -> str:
         return f"{self.root}/settlement_fact"
 
+    @property
+    def journal(self) -> str:
+        return f"{self.root}/journal_lines"
+
     @property
     def tieout(self) -> str:
         return f"{self.root}/merchant_payable_tieout"
@@ -75,6 +84,12 @@ def store_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame) -> DataFrame
     return tables.read_table(spark, wh.fact, FACT)
 
 
+def store_journal(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Overwrite the stored journal lines, partitioned by posting date."""
+    tables.publish_clustered(lines.select(*JOURNAL_LINES.fieldNames()), wh.journal, "posting_date")
+    return tables.read_table(spark, wh.journal, JOURNAL_LINES)
+
+
 def store_tieout(spark: SparkSession, wh: Warehouse, tieout: DataFrame) -> DataFrame:
     """Overwrite the stored tie-out, partitioned by date and sorted by the grain."""
     tables.publish_clustered(
@@ -124,7 +139,8 @@ def full_build(
     configure(spark)
     started = runlog.utc_now()
     fact = store_fact(spark, wh, build.fact_from_raw(settlements, merchants))
-    rows = reconcile.tieout_from_sides(fact, build.entries_from_raw(journal)).select(*TIEOUT.fieldNames())
+    lines = store_journal(spark, wh, build.staged_journal(journal))
+    rows = reconcile.tieout_from_sides(fact, ledger.payable_entries(lines)).select(*TIEOUT.fieldNames())
     certified = _certified_cells(spark, wh, run_id)
     if certified is not None:
         fresh = rows.alias("new").join(certified.alias("old"), _same_cell(), "left_anti")
@@ -192,6 +208,34 @@ def refresh_fact(
     return tables.read_table(spark, wh.fact, FACT) if read_back else None
 
 
+def refresh_journal(
+    spark: SparkSession, journal: DataFrame, wh: Warehouse, run_id: str, lookback_days: int = JOURNAL_LOOKBACK_DAYS
+) -> None:
+    """Bring the stored journal lines up to date with an extract.
+
+    Only versions created within ``lookback_days`` of the newest stored one are
+    read, and those without a creation time, which any dated version outranks.
+    An extract that delivers versions later than that needs a longer look-back.
+    """
+
+    def changes(target):
+        newest = None if target is None else target.agg(F.max("created_at")).first()[0]
+        recent = journal
+        if newest is not None:
+            bound = F.lit(newest - dt.timedelta(days=lookback_days)).cast("timestamp_ntz")
+            recent = journal.where((F.col("created_at") >= bound) | F.col("created_at").isNull())
+        lines = build.staged_journal(recent)
+        if newest is not None:
+            undated = lines.where("created_at is null")
+            dated = target.where("created_at is not null").join(undated.select("je_id"), "je_id", "left_semi")
+            lines = lines.where("created_at is not null").unionByName(undated.join(dated.select("je_id"), "je_id", "left_anti"))
+        return lines, None
+
+    tables.upsert(
+        spark, wh.journal, JOURNAL_LINES, "je_id", "posting_date", wh.work(run_id, "journal"), changes
+    )
+
+
 def _certified_cells(spark: SparkSession, wh: Warehouse, run_id: str) -> DataFrame | None:
     """The stored FINAL rows, copied aside so that the tie-out can be overwritten.
 
@@ -209,14 +253,17 @@ def _same_cell() -> Column:
     return reduce(Column.__and__, [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in GRAIN])
 
 
-def _beside_final(rows: DataFrame, target: DataFrame) -> DataFrame:
-    """New rows of cells that aren't FINAL, with the stored FINAL rows that share their keys.
+def _beside_final(rows: DataFrame, target: DataFrame, every: bool = False) -> DataFrame:
+    """New rows of cells that aren't FINAL, with the stored FINAL rows that share their keys, or with every one.
 
     An upsert replaces all rows of a key, so the FINAL ones go along unchanged.
     """
     final = target.where(F.col("certification_status") == "FINAL")
+    if final.isEmpty():
+        return rows
     fresh = rows.alias("new").join(final.alias("old"), _same_cell(), "left_anti")
-    return fresh.unionByName(final.join(fresh.select("tieout_key").distinct(), "tieout_key", "left_semi"))
+    kept = final if every else final.join(fresh.select("tieout_key").distinct(), "tieout_key", "left_semi")
+    return fresh.unionByName(kept)
 
 
 def refresh_tieout(
@@ -226,58 +273,70 @@ def refresh_tieout(
     run_id: str,
     as_of: dt.date | None = None,
     window_days: int = TIEOUT_WINDOW_DAYS,
-    dates: list[dt.date] | None = None,
+    dates: list[dt.date | None] | None = None,
     read_back: bool = True,
 ) -> DataFrame | None:
     """Recompute tie-out cells for a window of dates and upsert them.
 
     The window is every posting date on or after ``as_of - window_days``
     (inclusive, no upper bound), or exactly ``dates`` for a backfill. Both
-    sides are read from the stored fact and the journal with the same date
-    filter, which prunes the fact's partitions. FINAL (certified) rows stay as
-    they are; other spellings of the same entity share their key and are
-    recomputed beside them.
+    sides are read from the stored fact and journal lines, which ``journal``
+    brings up to date first, with the same date filter, which prunes their
+    partitions. FINAL (certified) rows stay as they are; other spellings of the
+    same entity share their key and are recomputed beside them.
     """
     configure(spark)
-    if dates is not None:
-        fact_filter = F.col("accounting_date").isin(*dates)
-        gl_filter = F.col("posting_date").isin(*dates)
-    else:
-        cutoff = as_of - dt.timedelta(days=window_days)
-        fact_filter = F.col("accounting_date") >= F.lit(cutoff)
-        gl_filter = F.col("posting_date") >= F.lit(cutoff)
+    refresh_journal(spark, journal, wh, run_id)
+    cutoff = None if as_of is None else as_of - dt.timedelta(days=window_days)
+    _recompute(spark, wh, wh.work(run_id, "tieout"), _dates_from(cutoff) if dates is None else _dates_in(dates))
+    return tables.read_table(spark, wh.tieout, TIEOUT) if read_back else None
+
+
+def _dates_from(cutoff: dt.date) -> Callable[[str], Column]:
+    return lambda column: F.col(column) >= F.lit(cutoff)
+
+
+def _dates_in(dates: list[dt.date | None]) -> Callable[[str], Column]:
+    return lambda column: tables.partition_filter(column, dates)
+
+
+def _recompute(
+    spark: SparkSession, wh: Warehouse, work_dir: str, chosen: Callable[[str], Column], replace: bool = False
+) -> None:
+    """Upsert the cells of the chosen dates from the stored fact and journal lines.
+
+    With ``replace`` the stored cells of these dates that aren't FINAL go, also
+    where nothing takes their place.
+    """
 
     def changes(target):
-        fact = tables.read_table(spark, wh.fact, FACT).where(fact_filter)
-        entries = build.entries_from_raw(journal).where(gl_filter)
-        rows = reconcile.tieout_from_sides(fact, entries)
-        if target is not None:
-            rows = _beside_final(rows, target)
-        return rows, None
+        fact = tables.read_table(spark, wh.fact, FACT).where(chosen("accounting_date"))
+        lines = tables.read_table(spark, wh.journal, JOURNAL_LINES).where(chosen("posting_date"))
+        rows = reconcile.tieout_from_sides(fact, ledger.payable_entries(lines))
+        if target is None:
+            return rows, None
+        stored = target.where(chosen("posting_date"))
+        return _beside_final(rows, stored, every=replace), stored.select("tieout_key", "posting_date") if replace else None
 
     tables.upsert(
-        spark, wh.tieout, TIEOUT, "tieout_key", "posting_date",
-        wh.work(run_id, "tieout"), changes, ("legal_entity", "currency"),
+        spark, wh.tieout, TIEOUT, "tieout_key", "posting_date", work_dir, changes,
+        ("legal_entity", "currency"), keys_move=False,
     )
-    return tables.read_table(spark, wh.tieout, TIEOUT) if read_back else None
 
 
-def _late_postings(spark: SparkSession, journal: DataFrame, wh: Warehouse, cutoff: dt.date) -> list[dt.date]:
-    """Posting dates before ``cutoff`` on which the journal no longer gives the stored postings.
+def correct_late_dates(spark: SparkSession, wh: Warehouse, run_id: str, cutoff: dt.date) -> DataFrame:
+    """Replace the tie-out of older dates that a run's corrections changed.
 
-    Certified cells stay as they are, so they don't count. An entry that moved to
-    another date or cell counts for both.
+    These are the dates before ``cutoff``, and the missing date, on which the run
+    with this id changed the stored fact or journal lines: where a corrected row lies now,
+    and where it lay before. All their cells that aren't FINAL are replaced, so the
+    old cell of a moved posting disappears, and running this again changes nothing.
     """
-    postings = [*GRAIN, "gl_net", "gl_entry_count", "gl_min_created_at", "gl_max_created_at"]
-    older = F.col("posting_date") < F.lit(cutoff)
-    zero = F.lit(0).cast("decimal(38,2)")
-    stored = tables.read_table(spark, wh.tieout, TIEOUT).where(older)
-    final = stored.where(F.col("certification_status") == "FINAL")
-    before = stored.where(F.col("has_gl_activity") & ~F.col("certification_status").eqNullSafe("FINAL")).select(postings)
-    now = reconcile.gl_totals(build.entries_from_raw(journal).where(older)).withColumn("gl_net", F.coalesce("gl_net", zero))
-    now = now.alias("new").join(final.alias("old"), _same_cell(), "left_anti").select(postings)
-    changed = now.exceptAll(before).unionByName(before.exceptAll(now))
-    return [row[0] for row in changed.select("posting_date").distinct().collect()]
+    changed = {day for step in ("fact", "journal") for day in tables.affected_partitions(spark, wh.work(run_id, step))}
+    late = [day for day in changed if day is None or day < cutoff]
+    if late:
+        _recompute(spark, wh, wh.work(run_id, "late"), _dates_in(late), replace=True)
+    return tables.read_table(spark, wh.tieout, TIEOUT)
 
 
 def incremental_run(
@@ -295,19 +354,14 @@ def incremental_run(
     """Refresh the fact, then the tie-out window, run the controls, log the whole tie-out.
 
     ``control_results`` is as in ``full_build``. With ``late_corrections`` the
-    dates before the window are recomputed too on which this run changed the fact,
-    or on which journal entries were posted or corrected since they were stored.
+    dates before the window are replaced too on which this run changed the fact
+    or the journal lines.
     """
     started = runlog.utc_now()
     fact = refresh_fact(spark, settlements, merchants, wh, run_id, retract=retract)
     tieout = refresh_tieout(spark, journal, wh, run_id, as_of)
     if late_corrections:
-        cutoff = as_of - dt.timedelta(days=TIEOUT_WINDOW_DAYS)
-        changed = tables.affected_partitions(spark, wh.work(run_id, "fact"))
-        late = {date for date in changed if date is not None and date < cutoff}
-        late.update(_late_postings(spark, journal, wh, cutoff))
-        if late:
-            tieout = backfill(spark, journal, wh, f"{run_id}-late", sorted(late))
+        tieout = correct_late_dates(spark, wh, run_id, as_of - dt.timedelta(days=TIEOUT_WINDOW_DAYS))
     if control_results is not None:
         _store_controls(control_results(fact, tieout), wh, run_id)
     log_run(spark, wh, tieout, run_id, started)
@@ -344,7 +398,7 @@ def certify(
 
     tables.upsert(
         spark, wh.tieout, TIEOUT, "tieout_key", "posting_date",
-        wh.work(run_id, "certify"), changes, ("legal_entity", "currency"),
+        wh.work(run_id, "certify"), changes, ("legal_entity", "currency"), keys_move=False,
     )
     return tables.read_table(spark, wh.tieout, TIEOUT)
 

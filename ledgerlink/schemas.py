@@ -136,6 +136,14 @@ FACT = _schema(
     "source_relation:string settlement_event_key:string record_hash:string"
 )
 
+# Latest version of each journal line of every account, partitioned by posting_date.
+JOURNAL_LINES = _schema(
+    "je_id:string posting_date:date account:int legal_entity:string "
+    "debit_amount:decimal(18,2) credit_amount:decimal(18,2) currency:string memo:string "
+    "created_at_utc:timestamp_ntz created_at:timestamp_ntz source_timezone:string "
+    "source_relation:string source_record_fingerprint:string"
+)
+
 # Stored tie-out, partitioned by posting_date and sorted by the rest of the grain.
 TIEOUT = _schema(
     "tieout_key:string posting_date:date legal_entity:string currency:string "

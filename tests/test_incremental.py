@@ -6,7 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerlink.plans import warehouse
-from ledgerlink.schemas import CONTROL_RESULTS, FACT, RUN_LOG, TIEOUT
+from ledgerlink.schemas import CONTROL_RESULTS, FACT, JOURNAL_LINES, RUN_LOG, TIEOUT
 from ledgerlink.sources import tables
 from tests import rows as R
 
@@ -100,7 +100,7 @@ def test_late_corrections_and_controls_on_request(spark, scratch):
     assert checked == [(2, 2)]
     cells = {r.posting_date: (r.settlement_net, r.gl_net, r.variance) for r in tieout.collect()}
     assert cells[R.D0] == (Decimal("25.00"), Decimal("10.00"), Decimal("15.00"))
-    assert tables.affected_partitions(spark, wh.work("run-2-late", "tieout")) == [R.D0]
+    assert tables.affected_partitions(spark, wh.work("run-2", "late")) == [R.D0]
 
 
 def test_late_journal_entries_alone_reach_older_dates(spark, scratch):
@@ -120,7 +120,41 @@ def test_late_journal_entries_alone_reach_older_dates(spark, scratch):
     )
     nets = {r.posting_date: r.gl_net for r in tieout.collect()}
     assert nets == {day(0): Decimal("15.00"), day(1): Decimal("0.00"), day(2): Decimal("10.00"), day(3): Decimal("10.00")}
-    assert sorted(tables.affected_partitions(spark, wh.work("run-2-late", "tieout"))) == [day(0), day(1), day(3)]
+    assert sorted(tables.affected_partitions(spark, wh.work("run-2", "late"))) == [day(0), day(1), day(3)]
+
+
+def test_a_moved_posting_leaves_no_cell_behind(spark, scratch):
+    wh = _wh(scratch)
+    day = lambda n: R.D0 + dt.timedelta(days=n)
+    events = R.settlements(spark, {"event_id": "e", "event_ts": T + dt.timedelta(days=5)})
+    first = R.journal(spark, {"je_id": "moves", "posting_date": day(1)}, {"je_id": "undated", "posting_date": day(2)}, {"je_id": "stays", "posting_date": day(3)})
+    warehouse.full_build(spark, events, first, R.merchants(spark), wh, "run-1")
+    approved = spark.createDataFrame([(day(3), "ENT_A", "x", T)], "posting_date date, legal_entity string, approved_by string, approved_at timestamp_ntz")
+    settled = spark.createDataFrame([(day(3), "ENT_A", "USD", "TIMING", T)], "posting_date date, legal_entity string, currency string, resolution_code string, resolved_at timestamp_ntz")
+    warehouse.certify(spark, wh, approved, settled, "certify")
+    created = T + dt.timedelta(days=40)
+    late = R.journal(
+        spark,
+        {"je_id": "moves", "posting_date": day(2), "created_at": created},
+        {"je_id": "undated", "posting_date": None, "created_at": created},
+        {"je_id": "stays", "posting_date": day(3), "credit": 99, "created_at": created},  # certified on 10
+    )
+    journal = first.unionByName(late)
+    run = lambda run_id: warehouse.incremental_run(spark, events, journal, R.merchants(spark), wh, run_id, day(40), late_corrections=True)
+    cells = sorted(((r.posting_date, r.gl_net, r.certification_status) for r in run("run-2").collect()), key=str)
+    assert cells == sorted([(day(2), 10, "PROVISIONAL"), (None, 10, "PROVISIONAL"), (day(3), 10, "FINAL"), (day(5), 0, "PROVISIONAL")], key=str)
+    again = run("run-3")
+    assert sorted(((r.posting_date, r.gl_net, r.certification_status) for r in again.collect()), key=str) == cells
+    assert not tables.path_exists(spark, wh.work("run-3", "late"))
+
+
+def test_undated_journal_versions_never_outrank_dated_ones(spark, scratch):
+    wh = _wh(scratch)
+    warehouse.refresh_journal(spark, R.journal(spark, {"je_id": "a", "credit": 1}), wh, "r1")
+    more = R.journal(spark, {"je_id": "a", "credit": 2, "created_at": None}, {"je_id": "b", "credit": 3, "created_at": None})
+    warehouse.refresh_journal(spark, more, wh, "r2")
+    lines = tables.read_table(spark, wh.journal, JOURNAL_LINES).collect()
+    assert {r.je_id: r.credit_amount for r in lines} == {"a": 1, "b": 3}
 
 
 def test_other_spellings_are_kept_beside_certified_cells(spark, scratch):
