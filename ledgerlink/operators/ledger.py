@@ -70,24 +70,25 @@ def signed_settlement_events(final: DataFrame, merchants: DataFrame) -> DataFram
     return sign_amounts(attach_entity(final, merchants)).select(*SIGNED_EVENT_COLUMNS)
 
 
-def settlement_fact(signed: DataFrame) -> DataFrame:
-    """One row per final event with a surrogate key and a change hash."""
+def settlement_fact(signed: DataFrame, beside=()) -> DataFrame:
+    """One row per final event with a surrogate key and a change hash, and the columns named in ``beside``."""
     return (
-        signed.select(*SIGNED_EVENT_COLUMNS)
+        signed.select(*SIGNED_EVENT_COLUMNS, *beside)
         .withColumn("settlement_event_key", row_hash("event_id"))
         .withColumn("record_hash", row_hash(*RECORD_HASH_COLUMNS))
     )
 
 
+def net_payable(journal: DataFrame, account: int = PAYABLE_ACCOUNT) -> DataFrame:
+    """Journal lines on one account with ``gl_net_amount``, credit minus debit."""
+    return journal.where(F.col("account") == F.lit(account)).withColumn(
+        "gl_net_amount", (F.col("credit_amount") - F.col("debit_amount")).cast(MONEY)
+    )
+
+
 def payable_entries(journal: DataFrame, account: int = PAYABLE_ACCOUNT) -> DataFrame:
     """Latest journal lines on one account, netted as credit minus debit."""
-    return (
-        journal.where(F.col("account") == F.lit(account))
-        .withColumn(
-            "gl_net_amount", (F.col("credit_amount") - F.col("debit_amount")).cast(MONEY)
-        )
-        .select(*PAYABLE_COLUMNS)
-    )
+    return net_payable(journal, account).select(*PAYABLE_COLUMNS)
 
 
 def fact_by_business_key(

@@ -70,11 +70,15 @@ REPORT_COLUMNS = (
 )
 
 
-def settlement_totals(fact: DataFrame) -> DataFrame:
-    """Signed totals, counts and time bounds of fact rows per grain."""
+def settlement_totals(fact: DataFrame, beside=()) -> DataFrame:
+    """Signed totals, counts and time bounds of fact rows per grain.
+
+    Columns named in ``beside`` split the totals further, here and in the
+    functions below, so that tie-outs of several days can be built together.
+    """
     return (
         fact.groupBy(
-            F.col("accounting_date").alias("posting_date"), "legal_entity", "currency"
+            F.col("accounting_date").alias("posting_date"), "legal_entity", "currency", *beside
         ).agg(
             F.sum("signed_net_amount").cast(TOTAL).alias("settlement_net"),
             F.count(F.lit(1)).alias("settlement_event_count"),
@@ -85,9 +89,9 @@ def settlement_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def gl_totals(entries: DataFrame) -> DataFrame:
+def gl_totals(entries: DataFrame, beside=()) -> DataFrame:
     """Net postings, counts and creation-time bounds per grain."""
-    return entries.groupBy(*GRAIN).agg(
+    return entries.groupBy(*GRAIN, *beside).agg(
         F.sum("gl_net_amount").cast(TOTAL).alias("gl_net"),
         F.count(F.lit(1)).alias("gl_entry_count"),
         F.min("created_at").alias("gl_min_created_at"),
@@ -96,14 +100,14 @@ def gl_totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def align_sides(settlement: DataFrame, gl: DataFrame) -> DataFrame:
+def align_sides(settlement: DataFrame, gl: DataFrame, beside=()) -> DataFrame:
     """Full outer match of the two sides on the grain, keeping one-sided cells."""
     s = settlement.alias("s")
     g = gl.alias("g")
-    on = [F.col(f"s.{c}") == F.col(f"g.{c}") for c in GRAIN]
+    on = [F.col(f"s.{c}") == F.col(f"g.{c}") for c in (*GRAIN, *beside)]
     zero = F.lit(0).cast(TOTAL)
     return s.join(g, on, "full_outer").select(
-        *[F.coalesce(F.col(f"s.{c}"), F.col(f"g.{c}")).alias(c) for c in GRAIN],
+        *[F.coalesce(F.col(f"s.{c}"), F.col(f"g.{c}")).alias(c) for c in (*GRAIN, *beside)],
         F.col("s.posting_date").isNotNull().alias("has_settlement_activity"),
         F.col("g.posting_date").isNotNull().alias("has_gl_activity"),
         F.coalesce(F.col("s.settlement_net"), zero).alias("settlement_net"),
@@ -170,7 +174,7 @@ def triage(classified: DataFrame, high_at=100, hints: dict | None = None) -> Dat
     )
 
 
-def seal_evidence(triaged: DataFrame) -> DataFrame:
+def seal_evidence(triaged: DataFrame, beside=()) -> DataFrame:
     """Add the latest source activity, the three hashes and the provisional mark.
 
     Run ids and run times never enter a hash, so rebuilding from the same
@@ -184,15 +188,15 @@ def seal_evidence(triaged: DataFrame) -> DataFrame:
             "tieout_fingerprint": row_hash(*TIEOUT_FINGERPRINT_COLUMNS),
             "certification_status": F.lit("PROVISIONAL"),
         }
-    ).select(*TIEOUT_COLUMNS)
+    ).select(*TIEOUT_COLUMNS, *beside)
 
 
 def tieout_from_sides(
-    fact: DataFrame, entries: DataFrame, high_at=100, hints: dict | None = None
+    fact: DataFrame, entries: DataFrame, high_at=100, hints: dict | None = None, beside=()
 ) -> DataFrame:
     """The 29-column tie-out from fact rows and payable entries."""
-    aligned = align_sides(settlement_totals(fact), gl_totals(entries))
-    return seal_evidence(triage(classify_variance(aligned), high_at, hints))
+    aligned = align_sides(settlement_totals(fact, beside), gl_totals(entries, beside), beside)
+    return seal_evidence(triage(classify_variance(aligned), high_at, hints), beside)
 
 
 def tieout_report(tieout: DataFrame, limit: int = 100) -> DataFrame:

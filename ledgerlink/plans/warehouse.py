@@ -10,7 +10,6 @@
 * ``correct_late_dates`` - replace older dates that late corrections changed.
 * ``incremental_run`` - fact refresh, tie-out refresh and run log, restart-safe.
 * ``certify``         - mark closed cells FINAL in the stored tie-out.
-* ``replay_daily``    - rebuild both tables by replaying each landing day.
 
 Every step that writes takes a ``run_id``; its staging lives under
 ``<root>/_work/<run_id>``, so re-running a stopped run with the same id
@@ -401,31 +400,3 @@ def certify(
         wh.work(run_id, "certify"), changes, ("legal_entity", "currency"), keys_move=False,
     )
     return tables.read_table(spark, wh.tieout, TIEOUT)
-
-
-def replay_daily(
-    spark: SparkSession,
-    settlements: DataFrame,
-    journal: DataFrame,
-    merchants: DataFrame,
-    wh: Warehouse,
-    start: dt.date,
-    end: dt.date,
-    label: str = "replay",
-) -> DataFrame:
-    """Replay each day's landed rows through the fact and tie-out refreshes.
-
-    For day d the landed data is every row with a change time before d + 1
-    day. Every day runs, also one on which nothing landed: rows from before
-    ``start`` may still be waiting. Each day's steps run under the run id
-    ``<label>-<d>``, so a stopped replay resumes after its last completed day.
-    """
-    for day in (start + dt.timedelta(days=n) for n in range((end - start).days + 1)):
-        run_id = f"{label}-{day.isoformat()}"
-        cutoff = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        landed_s = landed_before(settlements, "source_updated_at", cutoff)
-        landed_j = landed_before(journal, "created_at", cutoff)
-        refresh_fact(spark, landed_s, merchants, wh, run_id, read_back=False)
-        refresh_tieout(spark, landed_j, wh, run_id, as_of=day, read_back=False)
-    stored = tables.read_table_or_none(spark, wh.tieout, TIEOUT)
-    return stored if stored is not None else spark.createDataFrame([], TIEOUT)

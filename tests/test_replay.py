@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerlink.plans import warehouse
+from ledgerlink.plans import replay, warehouse
 from ledgerlink.schemas import TIEOUT
 from ledgerlink.sources import tables
 from tests import rows as R
@@ -42,7 +42,7 @@ def test_replay_equals_refreshing_every_day(spark, scratch):
     s, j, m = _inputs(spark)
     end = DAY + dt.timedelta(days=6)
     replayed = warehouse.Warehouse(f"{scratch}/replayed")
-    warehouse.replay_daily(spark, s, j, m, replayed, DAY, end)
+    replay.replay_daily(spark, s, j, m, replayed, DAY, end)
 
     by_hand = warehouse.Warehouse(f"{scratch}/by_hand")
     day = DAY
@@ -65,24 +65,45 @@ def test_resumed_replay_ends_like_a_full_one(spark, scratch):
     s, j, m = _inputs(spark)
     end = DAY + dt.timedelta(days=6)
     full = warehouse.Warehouse(f"{scratch}/full")
-    warehouse.replay_daily(spark, s, j, m, full, DAY, end)
+    replay.replay_daily(spark, s, j, m, full, DAY, end)
 
     resumed = warehouse.Warehouse(f"{scratch}/resumed")
-    warehouse.replay_daily(spark, s, j, m, resumed, DAY, DAY + dt.timedelta(days=3))
-    warehouse.replay_daily(spark, s, j, m, resumed, DAY, end)
+    replay.replay_daily(spark, s, j, m, resumed, DAY, DAY + dt.timedelta(days=3))
+    replay.replay_daily(spark, s, j, m, resumed, DAY, end)
     assert _rows(spark, resumed) == _rows(spark, full)
 
 
+def test_replay_stopped_within_a_day_takes_that_day_up_again(spark, scratch):
+    s, j, m = _inputs(spark)
+    end, stop = DAY + dt.timedelta(days=6), DAY + dt.timedelta(days=3)
+    full = warehouse.Warehouse(f"{scratch}/full")
+    replay.replay_daily(spark, s, j, m, full, DAY, end)
+
+    stopped = warehouse.Warehouse(f"{scratch}/stopped")
+    first = replay.Replay(spark, s, j, m, stopped, DAY)
+    first.run(stop - dt.timedelta(days=1))
+    first.store_fact_days(stop, stop)  # and no tie-out: the run ends here
+    second = replay.Replay(spark, s, j, m, stopped, DAY)
+    assert second.last_completed() == stop - dt.timedelta(days=1)
+    before = {p for p in second._stored(second.tieout_days, replay.TIEOUT_DAYS).inputFiles()}
+    second.run(end)
+    assert second.last_completed() == end
+    assert before <= set(second._stored(second.tieout_days, replay.TIEOUT_DAYS).inputFiles())  # completed days stay as they were
+    assert _rows(spark, stopped) == _rows(spark, full)
+    fact, tieout = second.after(stop)
+    assert {r.event_id for r in fact.collect()} == {"a", "b", "c"} and tieout.count() == 2
+
+
 def test_idle_first_day_takes_what_landed_before(spark, scratch):
     s, j, m = _inputs(spark)
     idle = DAY + dt.timedelta(days=1)
     wh = warehouse.Warehouse(f"{scratch}/idle")
-    (row,) = warehouse.replay_daily(spark, s, j, m, wh, idle, idle).collect()
+    (row,) = replay.replay_daily(spark, s, j, m, wh, idle, idle).collect()
     assert (row.posting_date, row.settlement_net, row.gl_net) == (DAY, 10, 10)
 
 
 def test_days_before_any_landing_store_empty_tables(spark, scratch):
     s, j, m = _inputs(spark)
     wh = warehouse.Warehouse(f"{scratch}/early")
-    (row,) = warehouse.replay_daily(spark, s, j, m, wh, DAY - dt.timedelta(days=1), DAY).collect()
+    (row,) = replay.replay_daily(spark, s, j, m, wh, DAY - dt.timedelta(days=1), DAY).collect()
     assert row.posting_date == DAY
