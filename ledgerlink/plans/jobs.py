@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlink.operators import analysis, controls, evidence, history, ledger, reconcile, staging
+from ledgerlink.operators import analysis, controls, evidence, followup, history, landing, ledger, reconcile, staging
 from ledgerlink.plans import build, warehouse
 from ledgerlink.session import configure, new_run_dir, shared_dir
 from ledgerlink.sources import extracts
@@ -468,6 +468,47 @@ def retracted_final_events(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# --- follow-up of exceptions ------------------------------------------------
+
+# The days over which the landed extracts are followed, and the day on which open items are aged.
+FIRST_DAY, LAST_DAY, CLOSE_DAY = dt.date(2026, 2, 1), dt.date(2026, 6, 30), dt.date(2026, 4, 30)
+
+
+def timing_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exceptions that cancel each other within two weeks."""
+    return followup.timing_differences(tieout(spark, source_dir))
+
+
+def exception_ageing(
+    spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY
+) -> DataFrame:
+    """When every cell that ever was an exception was one."""
+    settled = landing.settlements_by_day(
+        staging.standardize_settlements(_settlements(spark, source_dir)),
+        build.staged_merchants(_merchants(spark, source_dir)), start, end,
+    )
+    posted = landing.entries_by_day(staging.standardize_journal(_journal(spark, source_dir)), start, end)
+    return followup.exception_ageing(settled, posted, end)
+
+
+def unresolved_exceptions(spark: SparkSession, source_dir: str, as_of: dt.date = CLOSE_DAY) -> DataFrame:
+    """Exceptions that still lack a settled resolution, with their age."""
+    return followup.unresolved_exceptions(
+        tieout(spark, source_dir), _raw(spark, source_dir, "period_approvals"),
+        _raw(spark, source_dir, "variance_resolutions"), as_of,
+    )
+
+
+def merchant_exception_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchants ranked by the exceptions that they contributed to."""
+    return followup.merchant_exception_history(fact(spark, source_dir), tieout(spark, source_dir))
+
+
+def payable_balance_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merchant payable balances of both sides, day by day."""
+    return followup.payable_balance_rollforward(tieout(spark, source_dir))
+
+
 # --- stored tables ----------------------------------------------------------
 
 
