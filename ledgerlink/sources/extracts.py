@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +12,10 @@ from pyspark.sql.types import StructType
 from ledgerlink.schemas import EXTRACTS, LOOKUP_TABLES
 
 
+#: Parquet footers read at the same time.
+FOOTER_READS = 16
+
+
 class ExtractSchemaError(ValueError):
     """A landed file lacks a declared column or stores it with another type."""
 
@@ -34,18 +40,19 @@ def read_extract(
 ) -> DataFrame:
     """Read one extract with its declared schema, every column nullable.
 
-    The footers of all Parquet files are checked against the declaration first
-    (a metadata read), so a mistyped column fails the job instead of yielding rows. CSV
-    extracts are read with a header and ``FAILFAST``, so an unparsable value
-    fails the read.
+    The footer of each Parquet file is checked against the declaration first
+    (metadata reads, many at a time), so one file with a missing or mistyped column
+    fails the job instead of yielding rows. CSV extracts are read with a header and
+    ``FAILFAST``, so an unparsable value fails the read.
     """
     if file_format == "parquet":
-        try:
-            found = spark.read.option("mergeSchema", True).parquet(path).schema
-        except PySparkException as error:
-            raise ExtractSchemaError(f"the files of {path} disagree on a column's type") from error
-        _check_fits(path, schema, found)
-        return spark.read.schema(schema).parquet(path)
+        extract = spark.read.schema(schema).parquet(path)
+        files = [unquote(file) for file in extract.inputFiles()]
+        footer = spark.read.options(**({"basePath": path} if len(files) > 1 else {}))
+        with ThreadPool(FOOTER_READS) as pool:
+            for file, found in zip(files, pool.imap(lambda file: footer.parquet(file).schema, files), strict=True):
+                _check_fits(file, schema, found)
+        return extract
     if file_format == "csv":
         return (
             spark.read.schema(schema)

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlink.schemas import SETTLEMENT_EVENTS
+from ledgerlink.schemas import MERCHANTS, SETTLEMENT_EVENTS
 from ledgerlink.sources.extracts import ExtractSchemaError, load_extracts, read_extract
 from tests import rows as R
 
@@ -51,3 +51,12 @@ def test_load_extracts_counts_every_row(spark, data_root):
     counts = {r.table_name: r.row_count for r in load_extracts(spark, str(data_root / "sf0.001")).collect()}
     assert set(counts) == {"settlement_events", "journal_entries", "merchants"}
     assert all(v > 0 for v in counts.values())
+
+
+def test_one_file_without_a_declared_column_fails(spark, scratch):
+    path = f"{scratch}/merchants.parquet"
+    R.merchants(spark).write.parquet(path)
+    assert read_extract(spark, path, MERCHANTS).count() == 1
+    R.merchants(spark).drop("country").write.mode("append").parquet(path)
+    with pytest.raises(ExtractSchemaError, match="country: missing"):
+        read_extract(spark, path, MERCHANTS)
