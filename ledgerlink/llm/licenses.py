@@ -48,18 +48,22 @@ STATEMENT = (
 TITLE = r"\A[^\p{L}\p{N}]*+(?=[^\n]*licen[cs]e)(?:(?:the|mit|expat|x11|isc|bsd|new|revised|modified|simplified|[23]|two|three|clause|licen[cs]e)\b[^\p{L}\p{N}\n]*+)++\n(?=\s*+\S)"
 
 
-def canonical(text: Column) -> Column:
-    """The text without its title and copyright statements, in lower-case words parted by single spaces, in one spelling."""
-    text = F.regexp_replace(F.lower(F.regexp_replace(text, STATEMENT, " ")), TITLE, " ")
-    text = F.concat(F.lit(" "), F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
+def plain_words(text: Column) -> Column:
+    """The text in lower-case words parted by single spaces, in one spelling."""
+    text = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, one in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {one} "))
     text = F.regexp_replace(text, r" neither the names? of .{1,100}? nor the names of ", " neither the name of the copyright holder nor the names of ")
     return F.trim(text)
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text).cast("binary"), 256)
+def canonical(text: Column) -> Column:
+    """The plain words of a text without its title and copyright statements."""
+    return plain_words(F.regexp_replace(F.lower(F.regexp_replace(text, STATEMENT, " ")), TITLE, " "))
+
+
+def digest(words: Column) -> Column:
+    return F.sha2(words.cast("binary"), 256)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -73,21 +77,23 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def scan(docs: DataFrame, known: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
-    """For each row ``text_digest``, ``text_license`` (of the whole text) and ``notices`` (licences that its lines name).
+    """For each row ``text_digest``, ``text_license`` (of the whole text) and ``notices`` (licences that its lines hold).
+
+    Every line is looked up. On one line a title or copyright statement can't be
+    told from what follows, so a line matches with those of the known text or with none.
 
     NULL texts have a NULL digest; they, and texts without a letter or digit, match
     nothing. Repeated rows stay. If two licences have the same canonical text,
     the first name counts.
     """
-    known = known.select(digest(F.col("text")).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
+    forms = F.array(digest(canonical(F.col("text"))), digest(plain_words(F.col("text"))))
+    known = known.select(F.explode(forms).alias("digest"), "license").groupBy("digest").agg(F.min("license").alias("license"))
     body = F.col("_text")
     rows = docs.select(*keep, F.col(text).cast("string").alias("_text")).withColumn("_row", F.monotonically_increasing_id())
-    # A cheap sign keeps most lines from being rewritten: every notice names a licence or its terms.
-    likely = F.filter(F.split(body, "\n"), lambda line: F.rlike(line, F.lit("(?i)licen[cs]e|permission|released")))
-    lines = F.transform(likely, lambda line: F.struct(digest(line).alias("digest"), F.lit(False).alias("whole")))
-    whole = F.array(F.struct(digest(body).alias("digest"), F.lit(True).alias("whole")))
+    lines = F.transform(F.split(body, "\n"), lambda line: F.struct(digest(plain_words(line)).alias("digest"), F.lit(False).alias("whole")))
+    whole = F.array(F.struct(digest(canonical(body)).alias("digest"), F.lit(True).alias("whole")))
     units = rows.select(*keep, "_row", F.explode(F.concat(whole, F.coalesce(lines, F.array().cast("array<struct<digest: string, whole: boolean>>")))).alias("_unit"))
-    found = units.join(known, F.col("_unit.digest") == F.col("digest"), "left")
+    found = units.join(known, F.col("_unit.digest") == F.col("digest"), "left").filter(F.col("_unit.whole") | F.col("license").isNotNull())
     return found.groupBy("_row").agg(
         *[F.any_value(c).alias(c) for c in keep],
         F.max(F.when(F.col("_unit.whole"), F.col("_unit.digest"))).alias("text_digest"),
