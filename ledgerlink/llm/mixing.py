@@ -57,16 +57,19 @@ def water_fill(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     return sources.withColumn("target", F.least(most.cast("double"), F.col("weight") * level))
 
 
-def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``repeats``, the number of times the mix takes a row.
+def _same(a: str, b: str) -> Column:
+    return F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+
+
+def plan_mix(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """One row per source that tells ``take`` how often each of its rows is taken.
 
     ``docs`` has ``source``, ``size`` and ``draw``; ``weights`` has ``source``
     and ``weight``. NULL is a source like others. A source's taken words differ
     from its target by half of one document at most (more only where rows draw
-    alike because they are equal). Rows of size 0 may be taken or not. An empty
-    table gives an empty result.
+    alike because they are equal).
     """
-    same = lambda a, b: F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+    same = _same
     bins = store(docs.groupBy("source", F.shiftright("draw", 63 - BIN_BITS).alias("bin")).agg(F.sum("size").alias("size")), "mix-bins")
     sizes = bins.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = sizes.alias("s").join(weights.alias("w"), same("s", "w")).select("s.source", "source_size", "weight")
@@ -85,10 +88,25 @@ def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS) -> Da
     taken = F.max(F.when(F.col("so_far") + F.col("size") / 2 <= F.col("rest"), F.col("draw")))
     border = rows.groupBy("source", "bin").agg(taken.alias("border"))
     border = border.select("source", F.coalesce("border", F.shiftleft(F.col("bin").cast("long"), 63 - BIN_BITS) - 1).alias("border"))
-    plan = store(plan.alias("p").join(border.alias("b"), same("p", "b"), "left").select("p.*", F.coalesce("border", F.lit(-1)).alias("border")), "mix-borders")
+    return store(plan.alias("p").join(border.alias("b"), same("p", "b"), "left").select("p.*", F.coalesce("border", F.lit(-1)).alias("border")), "mix-borders")
+
+
+def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``source_size``, ``target`` and ``repeats``, the number of times the mix takes a row.
 
+    ``docs`` has ``source`` and ``draw`` beside any others. Only the plan moves,
+    as long as Spark finds it small enough to broadcast.
+    """
     repeats = F.col("whole") + F.when(F.col("draw") <= F.col("border"), 1).otherwise(0)
-    return docs.alias("d").join(plan.alias("p"), same("d", "p")).select("d.*", "source_size", "target", repeats.cast("long").alias("repeats"))
+    return docs.alias("d").join(plan.alias("p"), _same("d", "p")).select("d.*", "source_size", "target", repeats.cast("long").alias("repeats"))
+
+
+def mix(docs: DataFrame, weights: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+    """``docs`` as ``take`` returns them, by their own plan.
+
+    Rows of size 0 may be taken or not. An empty table gives an empty result.
+    """
+    return take(docs, plan_mix(docs, weights, max_epochs))
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,12 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlink.llm.few_rows import join_few
 from ledgerlink.llm.storage import read_table, store
 
 KINDS = ("email", "ip", "card", "phone")
 #: The patterns never give characters back once taken, so long texts need no deep stack.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"
+IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: A run of words with digits on one line may be an identifier, and so may a word with an at sign.
@@ -128,11 +129,12 @@ def find_spans(docs: DataFrame, keep: list[str], text: str = "text") -> DataFram
     base = F.array_sort(F.concat(*[tagged(k) for k in KINDS]))
     seeds = [found.select("row_key", F.explode(k).alias("m"), F.lit(k).alias("kind")) for k in KINDS]
     seeds = reduce(DataFrame.unionByName, seeds).select(F.col("m.value").alias("value"), F.col("m.context").alias("context"), "kind")
-    unknown = found.select("row_key", F.explode(F.arrays_zip("candidate", "head")).alias("m")).select("row_key", "m.candidate.*", "m.head").filter("context is not null")
+    unknown = found.select("row_key", F.explode(F.arrays_zip("candidate", "head")).alias("m")).select("row_key", "m.candidate.*", "m.head")
     unknown = store(unknown, "candidates")
 
     # One row for each context, value and kind known for the value; hot contexts shrink before they are shuffled.
-    edges = seeds.filter("context is not null").unionByName(unknown.select("value", "context", F.lit(None).cast("string").alias("kind"))).distinct()
+    # A candidate without a word before it has no context to be learned from, but is found if its value is learned elsewhere.
+    edges = seeds.unionByName(unknown.select("value", "context", F.lit(None).cast("string").alias("kind"))).filter("context is not null").distinct()
     edges = store(edges, "context-graph")
     size = edges.groupBy("context").agg(F.count("*").alias("values"))
     known = store(edges.filter("kind is not null").groupBy("context", "kind").agg(F.count("*").alias("seeds")), "seeds")
@@ -171,9 +173,10 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Spans that overlap become one, of the kind that starts first. NULL texts stay NULL.
     """
-    body = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    spans = find_spans(docs.select(text), [], text).select("row_key", F.array_sort(F.concat("base", "learned")).alias("_spans")).filter(F.size("_spans") > 0)
-    spans = store(spans.dropDuplicates(["row_key"]), "redactions").withColumnRenamed("row_key", "_key")
+    spans = find_spans(docs.select(text), [], text).select("row_key", F.array_sort(F.concat("base", "learned")).alias("spans")).filter(F.size("spans") > 0)
+    spans = store(spans.dropDuplicates(["row_key"]), "redactions")
+    joined = join_few(docs, F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))), spans)
+    body = F.coalesce(F.col("row")[text].cast("string"), F.lit(""))
 
     def step(state: Column, s: Column) -> Column:
         gap = F.substr(body, state["at"] + 1, s["start"] - state["at"])
@@ -181,9 +184,9 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(apart, F.concat(state["parts"], F.array(gap, F.concat(F.lit("<"), F.upper(s["kind"]), F.lit(">"))))).otherwise(state["parts"]).alias("parts"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("_spans", start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(body, s["at"] + 1)))
-    joined = docs.withColumn("_key", F.xxhash64(body)).join(spans, "_key", "left")
-    return joined.withColumn(text, F.when(F.col("_spans").isNull(), F.col(text)).otherwise(clean)).select(docs.columns)
+    clean = F.aggregate("found.spans", start, step, lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(body, s["at"] + 1)))
+    value = {text: F.when(F.col("found").isNull(), F.col("row")[text]).otherwise(clean)}
+    return joined.select(*[value.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def _is(kind: str):

@@ -131,10 +131,12 @@ def outlier_distances(rows: DataFrame, groups: list[str], x: list[Column], toler
         return F.percentile_approx(F.col("x")[i], 0.5, 1000)
 
     identity = [1.0 / (t * t) if i == j else 0.0 for i, t in enumerate(tolerated) for j in range(d)]
-    estimate = named.groupBy("stratum").agg(F.array(*[median(i) for i in range(d)]).alias("centre")).withColumn("inverse", F.array(*map(F.lit, identity)))
+    # Estimates are stored, so that Spark knows their size and brings small ones to the rows instead of gathering a group's rows.
+    medians = named.groupBy("stratum").agg(F.array(*[median(i) for i in range(d)]).alias("centre"))
+    estimate = store(medians.withColumn("inverse", F.array(*map(F.lit, identity))), "medians")
     for _ in range(rounds):
         near = named.join(estimate, "stratum").select("stratum", "wide", "x", _distance(d).alias("distance"))
-        border = near.groupBy("stratum").agg(F.percentile_approx("distance", share, 1000).alias("border"))
+        border = store(near.groupBy("stratum").agg(F.percentile_approx("distance", share, 1000).alias("border")), "borders")
         core = near.join(border, "stratum").filter("distance <= border")
         sums = core.groupBy("stratum", "wide").agg(
             F.count("*").alias("n"),

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlink.llm import words as w
 from ledgerlink.llm.components import components
+from ledgerlink.llm.few_rows import mark
 from ledgerlink.llm.storage import read_table, store
 
 SHINGLE_WORDS = 5
@@ -36,8 +37,6 @@ PROBES, SHARED = 64, 1 / 3
 BLOCK = 2000
 #: Sets with fewer shingles also have their least hashes as signatures where two thirds of a part are empty.
 SMALL = 64
-#: Bits (8 MB) that mark the chosen rows, so that other texts aren't shuffled.
-KEY_BITS = 1 << 26
 U = w.U
 
 
@@ -191,21 +190,6 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return cells.groupBy("family", "i", "j").applyInPandas(_compare(percent), "a long, b long")
 
 
-def _likely(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows whose ``row_key`` may be among the chosen ones: all of those, and few others.
-
-    The keys are marked in ``KEY_BITS`` bits, so what is broadcast has that size at
-    most. With more keys than bits most rows pass, which costs time but no links.
-    """
-    place = F.pmod("row_key", F.lit(KEY_BITS)) + 1
-    bucket, bit = F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place)
-    keys = chosen.select(bucket, bit.alias("_bit")).repartition("_bucket")  # keys are smaller to shuffle than half-filled marks
-    marks = keys.groupBy("_bucket").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
-    byte = F.conv(F.hex(F.substring("_marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
-    marked = rows.withColumn("_bucket", bucket).join(F.broadcast(marks), "_bucket")
-    return marked.filter(F.getbit(byte, (bit % 8).cast("int")) == 1).drop("_bucket", "_marks")
-
-
 def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: ``id``, ``row_key``, ``n_shingles``, ``component_id`` (the smallest id reachable by links), ``component``.
 
@@ -230,7 +214,7 @@ def similar_components(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int
     chosen = classes.join(seen.filter(F.col("share") >= SHARED), "node", "left_semi").select("node", "set_id", "row_key")
     # The chosen rows grow with the corpus, so they are never broadcast. Equal rows give equal sets twice, which does no harm.
     chosen = store(chosen, "chosen")
-    texts = _likely(keyed, chosen).join(chosen.hint("merge"), "row_key").select("node", "set_id", "text")
+    texts = mark(keyed, chosen).filter("maybe").join(chosen.hint("merge"), "row_key").select("node", "set_id", "text")
     sets = store(texts.mapInArrow(_sets(size), "node long, n long, shingles binary"), "sets")
 
     grouped = components(_links(sets, percent))

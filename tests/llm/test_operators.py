@@ -262,3 +262,48 @@ def test_empty_tables_give_empty_results(spark, scratch):
     assert warc.read_archives(warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/w")).count() == 0
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert token_files.read_token_files(token_files.write_token_files(none, f"{scratch}/t", path)).count() == 0
+
+
+def test_learned_values_are_found_without_a_word_before_them(spark):
+    # Made-up numbers: the last ones lack the plus sign that the fixed pattern needs.
+    texts = [f"our hotline: +1 (555) 010-{1000 + i} works" for i in range(60)]
+    texts += ["hotline: 555-0199", "hotline: 555-0198", "555-0199 is my number", "555-0198\n555-0199\n"]
+    table = spark.createDataFrame(list(enumerate(texts)), "row_key long, text string").withColumnRenamed("row_key", "_key")
+    clean = {r._key: r.text for r in pii.redact(table.selectExpr("_key", "text", "1 as row_key", "2 as found", "3 as maybe")).collect()}
+    assert [clean[i] for i in range(60, 64)] == ["hotline: <PHONE>", "hotline: <PHONE>", "<PHONE> is my number", "<PHONE>\n<PHONE>\n"]
+
+
+def test_fixed_patterns_equal_plain_regular_expressions(spark):
+    email, ip = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    card, phone = r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]"
+
+    def luhn(digits: str) -> bool:
+        worth = [int(d) if i % 2 == 0 else int(d) * 2 - 9 * (int(d) > 4) for i, d in enumerate(reversed(digits))]
+        return 14 <= len(digits) <= 19 and sum(worth) % 10 == 0
+
+    valid = {
+        "email": (email, lambda v: True), "ip": (ip, lambda v: all(int(p) <= 255 for p in v.split("."))),
+        "card": (card, lambda v: luhn(re.sub(r"\D", "", v))), "phone": (phone, lambda v: 10 <= len(re.sub(r"\D", "", v)) <= 15),
+    }
+    rng = random.Random(12)
+    pieces = ["4111 1111 1111 1111", "+1 (555) 010-1234", "1.2.3.4", "a@b.c", "12", "255", ".", "@", "+", "-", " ", "é", "0", "\n", "a"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(400)]
+    found = {r.i: r for r in pii.find_spans(spark.createDataFrame(list(enumerate(texts)), "i long, text string"), ["i"]).collect()}
+    for i, text in enumerate(texts):
+        want = sorted((m.start(), n, m.end(), kind) for n, (kind, (p, ok)) in enumerate(valid.items()) for m in re.finditer(p, text) if ok(m[0]))
+        assert [tuple(s) for s in found[i].base] == want, text
+
+
+def test_long_runs_of_digits_take_little_time(spark):
+    texts = ["1.2.3.4 " + "7" * 1_000_000, "+" + "1" * 1_000_000 + " 1.2.3.4"]
+    found = {r.i: r for r in pii.find_spans(spark.createDataFrame(list(enumerate(texts)), "i long, text string"), ["i"]).collect()}
+    assert [[s.kind for s in found[i].base] for i in (0, 1)] == [["ip"], ["ip"]]
+
+
+def test_every_licence_that_comes_along_is_found_on_one_line(spark):
+    names = [path.stem for path in sorted(licenses.TEXTS.glob("*.txt"))]
+    rows = [(i, "about this program\n" + " ".join((licenses.TEXTS / f"{n}.txt").read_text().split()) + "\nand more") for i, n in enumerate(names)]
+    known = licenses.known_licenses(spark).unionByName(spark.createDataFrame([("Own", "Ask Jo before use.")], "license string, text string"))
+    rows.append((len(names), "x\nask JO, before use\ny"))
+    found = {r.doc_id: r.notices for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string"), known, ["doc_id"]).collect()}
+    assert found == {i: [n.split("_")[0]] for i, n in enumerate([*names, "Own"])}
