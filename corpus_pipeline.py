@@ -7,33 +7,44 @@ as Parquet to the shared folder and goes on from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import bpe, mixing, pii, quality, similar
+from ledgerlink.llm.few_rows import join_few
 from ledgerlink.llm.storage import read_table, store
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the fixed quality rules and aren't outliers in their source."""
-    keyed = docs.select(*COLUMNS).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    judged = quality.judge(keyed, ["row_key"])
-    rejected = store(judged.filter("not kept").select("row_key").distinct(), "rejected")
-    return keyed.join(rejected, "row_key", "left_anti").select(*COLUMNS)
+    """Documents that pass the fixed quality rules and aren't outliers in their source.
+
+    NULL and empty texts go. Equal rows stay or go together.
+    """
+    docs = docs.select(*COLUMNS)
+    judged = quality.judge(docs.withColumn("row_key", _row_key()), ["row_key"])
+    rejected = store(judged.filter("not kept").select("row_key", "kept").distinct(), "rejected")
+    return join_few(docs, _row_key(), rejected).filter("found is null").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Texts without words stay."""
+    """One document of each group of near copies: the one with the smallest id. Texts without words stay.
+
+    Of equal rows one stays. Different texts stay also where ids are repeated or missing.
+    """
+    docs = docs.select(*COLUMNS)
     found = similar.similar_components(docs).filter("n_shingles > 0")
     first = found.groupBy("component").agg(F.min(F.struct("id", "row_key")).alias("first"), F.count("*").alias("n"))
     groups = found.join(first.filter("n > 1"), "component")
     spare = groups.groupBy("row_key").agg(F.count("*").alias("rows"), F.any_value(F.col("row_key") == F.col("first.row_key")).alias("stays"))
-    spare = store(spare.filter("not stays or rows > 1"), "spare")
-    marked = docs.select(*COLUMNS).withColumn("row_key", F.xxhash64("doc_id", "text")).join(spare, "row_key", "left")
-    repeated = marked.filter("stays").dropDuplicates(["row_key"])
-    return marked.filter("stays is null").unionByName(repeated).select(*COLUMNS)
+    marked = join_few(docs, _row_key(), store(spare.filter("not stays or rows > 1"), "spare"))
+    repeated = marked.filter("found.stays").select("row.*").withColumn("row_key", _row_key()).dropDuplicates(["row_key"])
+    return marked.filter("found is null").select("row.*").unionByName(repeated.select(*COLUMNS))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,12 +54,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of the sources takes it."""
-    measured = docs.select(*COLUMNS).withColumn("size", mixing.word_count(F.col("text"))).withColumn("draw", mixing.draw("doc_id", "text"))
-    sizes = store(measured.select("source", "size", "draw"), "mix-sizes")
-    plan = mixing.mix(sizes, mixing.rotating_weights(sizes)).filter("repeats > 0").select("draw", "repeats").distinct()
-    taken = docs.withColumn("draw", mixing.draw("doc_id", "text")).join(store(plan, "mix-repeats"), "draw")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats")))).select(*COLUMNS)
+    """Each document as often as the mix of the sources takes it; NULL is a source like others."""
+    drawn = docs.select(*COLUMNS, mixing.draw("doc_id", "text").alias("draw"))
+    sizes = store(drawn.select("source", mixing.word_count(F.col("text")).alias("size"), "draw"), "mix-sizes")
+    taken = mixing.take(drawn, mixing.plan_mix(sizes, mixing.rotating_weights(sizes))).filter("repeats > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("repeats")))).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
