@@ -19,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlink.llm import words as w
+from ledgerlink.llm.few_rows import join_few, mark
 from ledgerlink.llm.storage import read_table, store
 
 LENGTH = 200
@@ -75,8 +77,24 @@ def representatives(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
     return tuple(np.concatenate(c) if c else np.zeros(0, np.int64) for c in out)
 
 
+def _known_repeats(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows have an equal one among them, and the first row of each such group."""
+    order = np.lexsort(columns)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([c[order][1:] != c[order][:-1] for c in columns], axis=0)
+    group = np.cumsum(new) - 1
+    many = np.bincount(group, minlength=0)[group] > 1
+    sure = np.zeros(len(order), bool)
+    sure[order] = many
+    return sure, order[new & many]
+
+
 def _first_sorting(length: int):
-    """Rows (rank, row_key, run); a run packs its first position, its length and the place of its representative."""
+    """Rows (rank, row_key, run, sure); a run packs its first position, its length and the place of its representative.
+
+    Ranks that occur more than once in a group of documents are sure to repeat.
+    One row without a run then tells the others, so a frequent string isn't gathered.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +106,10 @@ def _first_sorting(length: int):
                 if len(rank):
                     doc = lo + np.searchsorted(offsets[lo : hi + 1] - base, first, "right") - 1
                     packed = (first + base - offsets[doc] << 16) | (at - first << 8) | (last - first)
-                    yield pa.RecordBatch.from_arrays([pa.array(rank.view(np.int64)), pa.array(keys[doc]), pa.array(packed)], names=["rank", "row_key", "run"])
+                    sure, heralds = _known_repeats(rank)
+                    none = np.zeros(len(heralds), np.int64)
+                    rank, keys_, packed, sure = (np.concatenate(c) for c in ((rank, rank[heralds]), (keys[doc], none), (packed, none - 1), (sure, none > 0)))
+                    yield pa.RecordBatch.from_arrays([pa.array(rank.view(np.int64)), pa.array(keys_), pa.array(packed), pa.array(sure)], names=["rank", "row_key", "run", "sure"])
 
     return run
 
@@ -100,15 +121,17 @@ def _binary(rows: np.ndarray) -> pa.Array:
 
 
 def _last_sorting(length: int):
-    """Rows (rank, edges, row_key, start, live) for the runs that are left.
+    """Rows (rank, edges, row_key, start, live, sure) for the runs that are left.
 
     Row ``start`` stands for the strings from ``start + i``, i < RUN, of which
-    ``live`` has a bit each. ``rank`` is that of the bytes they all cover.
+    ``live`` has a bit each. ``rank`` is that of the bytes they all cover. Rows with
+    an equal one in the same text are ``sure``, as are copies in a batch of texts.
     """
     common = length - RUN + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held: list[tuple] = []
             for key, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 data = np.frombuffer(text.encode(), np.uint8)
                 packed = np.array(runs, np.int64)
@@ -128,10 +151,27 @@ def _last_sorting(length: int):
                     around = np.concatenate([np.arange(RUN - 1), np.arange(length, length + RUN - 1)])
                     places = s[:, None] + around
                     edges = np.where((places >= 0) & (places < len(data)), data[np.clip(places, 0, len(data) - 1)], 0).astype(np.uint8)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(rank.view(np.int64)), _binary(edges), pa.array(np.full(len(s), key)), pa.array(s), pa.array(live[lo : lo + PART // 16])],
-                        names=["rank", "edges", "row_key", "start", "live"],
-                    )
+                    held.append((rank, edges, np.full(len(s), key), s, live[lo : lo + PART // 16]))
+                    if sum(len(h[0]) for h in held) >= PART // 16:
+                        yield told(held)
+                        held = []
+            if held:
+                yield told(held)
+
+    def told(held: list[tuple]) -> pa.RecordBatch:
+        rank, edges, key, start, live = (np.concatenate(c) for c in zip(*held, strict=True))
+        name = np.zeros(len(rank), U)
+        for column in edges.T:
+            name = w.mix(name * U(0x9E3779B97F4A7C15) + _BYTES[column])
+        sure, heralds = _known_repeats(rank, name, live)
+        add = lambda values, more: np.concatenate([values, more])
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(add(rank, rank[heralds]).view(np.int64)), _binary(add(edges, edges[heralds])), pa.array(add(key, key[heralds])),
+                pa.array(add(start, start[heralds])), pa.array(add(live, live[heralds])), pa.array(add(sure, np.zeros(len(heralds), bool))),
+            ],
+            names=["rank", "edges", "row_key", "start", "live", "sure"],
+        )
 
     return run
 
@@ -145,6 +185,11 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = {"string": np.zeros(0, U), "key": np.zeros(0, np.int64), "start": np.zeros(0, np.int64), "bit": np.zeros(0, np.int64), "told": np.zeros(0, bool)}
     held_rank = None
     for batch in batches:
+        sure = batch.column(5)
+        known = batch.filter(sure)
+        if known.num_rows:
+            yield pa.RecordBatch.from_arrays([known.column(i) for i in (2, 3, 4)], names=["row_key", "start", "found"])
+        batch = batch.filter(pc.invert(sure))
         rank, key, start, live = (batch.column(i).to_numpy() for i in (0, 2, 3, 4))
         if not len(rank):
             continue
@@ -225,20 +270,21 @@ def remove_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH, text:
         raise ValueError(f"length must be from {FIRST + RUN} to 255")
     body = F.coalesce(F.col(text).cast("string"), F.lit(""))
     keyed = docs.select(*keep, body.alias("_text")).withColumn("_key", F.xxhash64(*keep, "_text"))
-    first = keyed.select("_key", "_text").mapInArrow(_first_sorting(length), "rank long, row_key long, run long")
-    left = first.withColumn("n", F.count("*").over(Window.partitionBy("rank"))).filter("n > 1")
-    runs = left.groupBy("row_key").agg(F.collect_set("run").alias("runs"))
-
-    # From here on, texts without a repeated 64-byte string need no more than their length and bytes.
-    marked = store(keyed.join(runs, F.col("_key") == F.col("row_key"), "left").drop("row_key"), "marked")
-    some = marked.filter("runs is not null").select("_key", "_text", "runs")
-    last = some.mapInArrow(_last_sorting(length), "rank long, edges binary, row_key long, start long, live long")
-    found = last.repartition("rank").sortWithinPartitions("rank").mapInArrow(_repeated, "row_key long, start long, found long")
-    found = store(found.groupBy("row_key").agg(F.collect_list(F.struct("start", "found")).alias("found")), "repeats")
-    plain = marked.filter("runs is null").select(*keep, "_text", F.lit(None).cast(found.schema["found"].dataType).alias("found"))
-    cut = marked.filter("runs is not null").join(found, F.col("_key") == F.col("row_key"), "left").select(*keep, "_text", "found")
+    first = keyed.select("_key", "_text").mapInArrow(_first_sorting(length), "rank long, row_key long, run long, sure boolean")
+    # Rows known to repeat need no neighbours, so they are spread by their texts.
+    together = Window.partitionBy("rank", F.when(F.col("sure"), F.col("row_key")))
+    left = first.withColumn("n", F.count("*").over(together)).filter("run >= 0 and (sure or n > 1)")
+    runs = store(left.groupBy("row_key").agg(F.collect_set("run").alias("runs")), "runs")
+
+    # Texts without a repeated 64-byte string don't move.
+    some = mark(keyed.select(F.col("_key").alias("row_key"), "_text"), runs).filter("maybe").join(runs, "row_key").select("row_key", "_text", "runs")
+    last = some.mapInArrow(_last_sorting(length), "rank long, edges binary, row_key long, start long, live long, sure boolean")
+    spread = F.when(F.col("sure"), F.xxhash64("row_key", "start")).otherwise(F.col("rank"))
+    found = last.repartition(spread).sortWithinPartitions("rank").mapInArrow(_repeated, "row_key long, start long, found long")
+    found = store(found.groupBy("row_key").agg(F.collect_set(F.struct("start", "found")).alias("spots")), "repeats")
+    cut = join_few(keyed, F.col("_key"), found).select(*[F.col("row")[c].alias(c) for c in keep], F.col("row._text").alias("_text"), F.col("found.spots").alias("found"))
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema])
-    return plain.unionByName(cut).mapInArrow(_cut(length, len(keep)), f"{schema}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return cut.mapInArrow(_cut(length, len(keep)), f"{schema}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
