@@ -3,8 +3,8 @@
 Spark deals the documents out; within a task, each distinct piece of text is
 encoded once. A recursive query holds the tokens of all new pieces, joins
 neighbouring tokens with the merge table, and contracts the leftmost pair of
-least rank in every piece until no pair merges. An ordered aggregation turns
-ids back into bytes. The vocabulary is a ``.tiktoken`` file: one base64 token
+least rank in every piece until no pair merges; very long pieces are contracted in
+arrays by the same rule. An ordered aggregation turns ids back into bytes. The vocabulary is a ``.tiktoken`` file: one base64 token
 and its rank a line.
 """
 
@@ -31,6 +31,10 @@ from ledgerlink.llm.storage import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Entries that a worker remembers; when one more is needed, it starts anew.
 REMEMBERED = 700_000
+#: Longer pieces, in bytes, are contracted in arrays: a query would copy the whole piece at every merge.
+LONG = 512
+#: Stands for a pair that does not merge.
+NO_MERGE = np.iinfo(np.int64).max
 #: Characters of text handled at once.
 CHARACTERS = 2_000_000
 
@@ -70,6 +74,9 @@ class Codec:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         splits = [(self.ranks.get(t[:i]), self.ranks.get(t[i:]), r) for t, r in self.ranks.items() for i in range(1, len(t))]
         l, r, ids = zip(*(x for x in splits if None not in x), strict=True)
+        pairs, ids = np.array(l, np.int64) << 32 | np.array(r, np.int64), np.array(ids, np.int64)
+        order = np.argsort(pairs)
+        self.pairs, self.merged = pairs[order], ids[order]
         self._table("merges", **{k: pa.array(v, pa.int32()) for k, v in (("l", l), ("r", r), ("id", ids))})
         self._table("vocabulary", id=pa.array(self.ranks.values(), pa.int32()), characters=[t.decode("latin-1") for t in self.ranks])
 
@@ -88,6 +95,39 @@ class Codec:
         ids = self.db.sql(CONTRACT).to_arrow_table().column("ids").combine_chunks()
         self.pieces.update(zip(pieces, pc.binary_join(ids.cast(pa.list_(pa.string())), ",").to_pylist(), strict=True))
 
+    def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each two tokens make, which is also its rank; ``NO_MERGE`` where there is none."""
+        pair = left << 32 | right
+        place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[place] == pair, self.merged[place], NO_MERGE)
+
+    def _contract_long(self, piece: str) -> str:
+        """Encode one long piece, merging all places of the least rank at once as long as that changes nothing.
+
+        Places are taken from the left. If a merge makes a pair of lower rank with a
+        neighbour, that pair comes next, so the places after it have to wait.
+        """
+        ids = self.of_byte[np.frombuffer(piece.encode(), np.uint8)].astype(np.int64)
+        ranks = self._merge(ids[:-1], ids[1:])
+        while len(ranks) and (least := ranks.min()) != NO_MERGE:
+            at = np.flatnonzero(ranks == least)
+            # Of places that overlap, every second one goes.
+            begins = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            at = at[(at - np.repeat(at[begins], np.diff(np.append(begins, len(at))))) % 2 == 0]
+            left = np.where(np.diff(at, prepend=-3) == 2, least, ids[at - 1])
+            lower = (at > 0) & (self._merge(left, least) < least)
+            inner = at + 2 < len(ids)
+            lower[inner] |= self._merge(np.full(inner.sum(), least), ids[at[inner] + 2]) < least
+            if lower.any():
+                at = at[: lower.argmax() + 1]
+            ids[at] = least
+            ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at)
+            now = at - np.arange(len(at))
+            near = np.concatenate([now - 1, now])
+            near = near[(near >= 0) & (near < len(ranks))]
+            ranks[near] = self._merge(ids[near], ids[near + 1])
+        return ",".join(map(str, ids.tolist()))
+
     def _chunks(self, text: str) -> list[str]:
         """Parts that the pattern splits alike alone or in the text: a single space always begins a piece."""
         if self.gaps(text) or not text:
@@ -107,8 +147,10 @@ class Codec:
         if len(self.pieces) + len(new) > REMEMBERED:
             self.pieces = {}
             new = set(chain.from_iterable(split.values()))
-        if new:
-            self._contract(list(new))
+        long = {x for x in new if len(x) * 4 > LONG and len(x.encode()) > LONG}
+        self.pieces.update((x, self._contract_long(x)) for x in long)
+        if new - long:
+            self._contract(list(new - long))
         of_piece, of_chunk = self.pieces.__getitem__, self.chunks.__getitem__
         self.chunks.update((x, ",".join(map(of_piece, pieces))) for x, pieces in split.items())
         return [list(map(of_chunk, p)) for p in parts]

@@ -144,6 +144,17 @@ def test_byte_bpe_equals_tiktoken(docs, rows):
         assert r.decoded_sha256 == hashlib.sha256((rows[r.doc_id][1] or "").encode()).hexdigest()
 
 
+def test_long_pieces_equal_tiktoken():
+    import tiktoken
+
+    codec = bpe.Codec(bpe.default_ranks())
+    plain = tiktoken.Encoding("own", pat_str=bpe.SPLIT, mergeable_ranks=codec.ranks, special_tokens={})
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(letters, k=n)) for letters in ("a", "ab", "aeinrst", "abcdefghijklmnopqrstuvwxyz", "éàüñ", "日本語中文", "=-", "0123456789") for n in (513, 3000, 30_000)]
+    texts += ["".join(rng.choices(["the", "ing", "tion", "a", "er", "on", "in"], k=40_000)), "".join(rng.choices("etaoinshr", k=150_000))]
+    assert [[int(i) for i in ",".join(ids).split(",")] for ids in codec.encode(texts)] == [plain.encode_ordinary(t) for t in texts]
+
+
 def test_packed_ids_round_trip(docs, rows, scratch):
     rng = np.random.default_rng(1)
     for ids in ([], [5], [0] * 3000, [2**64 - 1, 2**60, 2**60 - 1, 1] * 700, rng.integers(0, 50_000, 9_999)):
