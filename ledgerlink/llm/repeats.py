@@ -14,7 +14,6 @@ one row, with the bytes they all cover as its rank and the differing bytes besid
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
