@@ -8,11 +8,12 @@ repeated sign-offs never multiply tie-out rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlink.operators.reconcile import MATCHED, TIEOUT_COLUMNS
-from ledgerlink.schemas import GRAIN
+from ledgerlink.functions.hashing import row_hash
+from ledgerlink.operators.reconcile import EVIDENCE_HASH_COLUMNS, MATCHED, TIEOUT_COLUMNS, classify_variance, triage
+from ledgerlink.schemas import ARCHIVE, GRAIN
 
 REOPENED = "REOPENED"
 
@@ -60,3 +61,30 @@ def certify_periods(tieout: DataFrame, approvals: DataFrame, resolutions: DataFr
     return joined.select(
         *[F.col(f"t.{c}") for c in TIEOUT_COLUMNS if c != "certification_status"], status
     ).select(*TIEOUT_COLUMNS)
+
+
+def first_certified(cells: DataFrame, approvals: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Every cell that was ever FINAL, with its figures and evidence on the first day on which it was.
+
+    ``cells`` holds the states of tie-out cells by day, from ``landing.cells_by_day``.
+    A cell becomes FINAL when the last of three things begins: a state of its
+    figures, its day's approval and, unless it matches, a settled resolution.
+    Comparing their first and last days finds that day without certifying each day anew.
+    """
+    opened = approvals.groupBy("posting_date", "legal_entity").agg(F.to_date(F.min("approved_at")).alias("approved_on"))
+    daily = resolutions.where("resolved_at is not null").groupBy(*GRAIN, F.to_date("resolved_at").alias("settled_from")).agg(
+        F.max(F.struct("resolved_at", (F.col("resolution_code") != REOPENED).alias("settles"))).alias("last")
+    )
+    following = F.lead("settled_from").over(Window.partitionBy(*GRAIN).orderBy("settled_from"))
+    settled = daily.withColumn("settled_to", F.date_sub(following, 1)).where("last.settles").select(*GRAIN, "settled_from", "settled_to")
+
+    states = triage(classify_variance(cells)).withColumns({"evidence_hash": row_hash(*EVIDENCE_HASH_COLUMNS), "certification_status": F.lit("FINAL")})
+    matched = F.col("reconciliation_status") == MATCHED
+    closable = states.join(opened, ["posting_date", "legal_entity"]).join(settled, list(GRAIN), "left").where(matched | F.col("settled_from").isNotNull())
+    final = closable.withColumns({
+        "certified_on": F.when(matched, F.greatest("from_day", "approved_on")).otherwise(F.greatest("from_day", "approved_on", "settled_from")),
+        "until": F.when(matched, F.col("to_day")).otherwise(F.least("to_day", "settled_to")),
+    }).where("certified_on <= until")
+    columns = ARCHIVE.fieldNames()
+    values = F.struct("certified_on", *[c for c in columns if c not in (*GRAIN, "certified_on")])
+    return final.groupBy(*GRAIN).agg(F.min(values).alias("first")).select(*GRAIN, "first.*").select(*columns)

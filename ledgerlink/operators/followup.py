@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlink.operators.certification import settled_cells
+from ledgerlink.operators.landing import cells_by_day
 from ledgerlink.operators.reconcile import MATCHED, classify_variance
 from ledgerlink.schemas import GRAIN, TOTAL
 
@@ -56,51 +57,12 @@ def timing_differences(tieout: DataFrame, max_days: int = 14) -> DataFrame:
     )
 
 
-def _daily_changes(rows: DataFrame, date: str, amount: str, side: str, end: dt.date) -> DataFrame:
-    """How each cell's net and count change on a day, on one side, from rows with the days on which they counted."""
-    cell = [F.col(date).alias("posting_date"), "legal_entity", "currency"]
-    value = F.coalesce(amount, F.lit(0).cast(TOTAL)).cast(TOTAL)
-    comes = F.struct(F.col("first_day").alias("day"), value.alias("net"), F.lit(1).cast("long").alias("count"))
-    goes = F.struct(F.date_add("last_day", 1).alias("day"), (-value).cast(TOTAL).alias("net"), F.lit(-1).cast("long").alias("count"))
-    changes = rows.select(*cell, F.inline(F.array(comes, goes))).where(F.col("day") <= F.lit(end))
-    zero = {"settlement": (F.lit(0).cast(TOTAL), F.lit(0).cast("long"))} | {"gl": (F.lit(0).cast(TOTAL), F.lit(0).cast("long"))}
-    zero[side] = (F.col("net"), F.col("count"))
-    return changes.select(*GRAIN, "day", *[c.alias(f"{s}_{n}") for s, both in zero.items() for n, c in zip(("net", "count"), both, strict=True)])
-
-
 def exception_ageing(settlements: DataFrame, entries: DataFrame, end: dt.date) -> DataFrame:
     """When each cell that ever was an exception was one, from rows with the days on which they counted.
 
     The inputs come from ``landing.settlements_by_day`` and ``entries_by_day``.
-    A cell's totals change only on days on which a version lands, so summing these
-    changes up gives its state on every day without building any day's tie-out.
-    A cell without a date, entity or currency has a row per side, as its sides never meet.
     """
-    sums = [f"{side}_{n}" for side in ("settlement", "gl") for n in ("net", "count")]
-    changes = _daily_changes(settlements, "accounting_date", "signed_net_amount", "settlement", end).unionByName(
-        _daily_changes(entries, "posting_date", "gl_net_amount", "gl", end)
-    )
-    daily = changes.groupBy(*GRAIN, "day").agg(*[F.sum(c).alias(c) for c in sums])
-    cell = Window.partitionBy(*GRAIN).orderBy("day")
-    states = daily.select(
-        *GRAIN, F.col("day").alias("from_day"),
-        F.coalesce(F.date_sub(F.lead("day").over(cell), 1), F.lit(end)).alias("to_day"),
-        *[F.sum(c).over(cell).cast(TOTAL if c.endswith("net") else "long").alias(c) for c in sums],
-    )
-
-    zero, dated = F.lit(0).cast(TOTAL), F.col("posting_date").isNotNull()
-    has_settlement, has_gl = F.col("settlement_count") > 0, F.col("gl_count") > 0
-
-    def row(net: Column, gl: Column, settled: Column, posted: Column) -> Column:
-        return F.struct(net.alias("settlement_net"), gl.alias("gl_net"), settled.alias("has_settlement_activity"), posted.alias("has_gl_activity"))
-
-    both = F.when(has_settlement | has_gl, row(F.col("settlement_net"), F.col("gl_net"), has_settlement, has_gl))
-    settled = F.when(has_settlement, row(F.col("settlement_net"), zero, dated, F.lit(False)))
-    posted = F.when(has_gl, row(zero, F.col("gl_net"), F.lit(False), dated))
-    rows = F.when(_whole_grain(), F.array(both)).otherwise(F.array(settled, posted))
-    open_rows = classify_variance(
-        states.select(*GRAIN, "from_day", "to_day", F.inline(F.filter(rows, lambda r: r.isNotNull())))
-    ).where(F.col("reconciliation_status") != MATCHED)
+    open_rows = classify_variance(cells_by_day(settlements, entries, end)).where(F.col("reconciliation_status") != MATCHED)
     spans = open_rows.groupBy(*GRAIN, "from_day", "to_day").agg(F.max("absolute_variance").alias("absolute_variance"))
     return spans.groupBy(*GRAIN).agg(
         F.min("from_day").alias("first_exception_day"),

@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlink.operators import analysis, controls, evidence, followup, history, landing, ledger, reconcile, staging
+from ledgerlink.operators import accounting, analysis, certification, controls, evidence, followup, history, landing, ledger, reconcile, staging
 from ledgerlink.plans import build, warehouse
 from ledgerlink.session import configure, new_run_dir, shared_dir
 from ledgerlink.sources import extracts
@@ -479,16 +480,21 @@ def timing_differences(spark: SparkSession, source_dir: str) -> DataFrame:
     return followup.timing_differences(tieout(spark, source_dir))
 
 
-def exception_ageing(
-    spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY
-) -> DataFrame:
-    """When every cell that ever was an exception was one."""
+def _counted_by_day(spark: SparkSession, source_dir: str, start: dt.date, end: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Signed events and payable lines, each with the days on which it counted."""
     settled = landing.settlements_by_day(
         staging.standardize_settlements(_settlements(spark, source_dir)),
         build.staged_merchants(_merchants(spark, source_dir)), start, end,
     )
     posted = landing.entries_by_day(staging.standardize_journal(_journal(spark, source_dir)), start, end)
-    return followup.exception_ageing(settled, posted, end)
+    return settled, posted
+
+
+def exception_ageing(
+    spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY
+) -> DataFrame:
+    """When every cell that ever was an exception was one."""
+    return followup.exception_ageing(*_counted_by_day(spark, source_dir, start, end), end)
 
 
 def unresolved_exceptions(spark: SparkSession, source_dir: str, as_of: dt.date = CLOSE_DAY) -> DataFrame:
@@ -509,6 +515,26 @@ def payable_balance_rollforward(spark: SparkSession, source_dir: str) -> DataFra
     return followup.payable_balance_rollforward(tieout(spark, source_dir))
 
 
+def raw_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every raw settlement and ledger row went, with the amounts, by currency."""
+    shared_dir(spark)
+    s, j = _settlements(spark, source_dir), _journal(spark, source_dir)
+    events, lines = fact(spark, source_dir).checkpoint(), entries(spark, source_dir).checkpoint()
+    rows = reconcile.tieout_from_sides(events, lines)
+    signed = lambda df: ledger.sign_amounts(df).withColumnRenamed("signed_net_amount", "amount")
+    netted = lambda df: df.withColumn("amount", F.col("credit_amount") - F.col("debit_amount"))
+    settled = accounting.row_accounting(
+        "SETTLEMENT", signed(staging.standardize_settlements(s)), signed(build.staged_settlements(s)),
+        events.select(F.col("accounting_date").alias("posting_date"), "legal_entity", "currency", F.col("signed_net_amount").alias("amount")),
+        rows, "settlement_event_count",
+    )
+    posted = accounting.row_accounting(
+        "GL", netted(staging.standardize_journal(j)), netted(build.staged_journal(j)),
+        lines.withColumnRenamed("gl_net_amount", "amount"), rows, "gl_entry_count",
+    )
+    return settled.unionByName(posted)
+
+
 # --- stored tables ----------------------------------------------------------
 
 
@@ -571,3 +597,14 @@ def certify_periods(spark: SparkSession, source_dir: str) -> DataFrame:
         _raw(spark, source_dir, "variance_resolutions"),
         run_id="certify",
     )
+
+
+def certified_evidence_archive(
+    spark: SparkSession, source_dir: str, start: dt.date = FIRST_DAY, end: dt.date = LAST_DAY
+) -> DataFrame:
+    """Archive every cell certified on any of these days, with its evidence of that day; the stored archive."""
+    cells = landing.cells_by_day(*_counted_by_day(spark, source_dir, start, end), end)
+    certified = certification.first_certified(
+        cells, _raw(spark, source_dir, "period_approvals"), _raw(spark, source_dir, "variance_resolutions")
+    )
+    return warehouse.archive_certified(spark, new_warehouse(spark, "archive"), certified, run_id="archive")

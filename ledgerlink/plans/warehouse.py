@@ -10,6 +10,7 @@
 * ``correct_late_dates`` - replace older dates that late corrections changed.
 * ``incremental_run`` - fact refresh, tie-out refresh and run log, restart-safe.
 * ``certify``         - mark closed cells FINAL in the stored tie-out.
+* ``archive_certified`` - add newly certified cells to a lasting archive.
 
 Every step that writes takes a ``run_id``; its staging lives under
 ``<root>/_work/<run_id>``, so re-running a stopped run with the same id
@@ -25,11 +26,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlink.functions.hashing import row_hash
 from ledgerlink.operators import certification, ledger, reconcile
 from ledgerlink.plans import build
-from ledgerlink.schemas import CONTROL_RESULTS, FACT, GRAIN, JOURNAL_LINES, RUN_LOG as RUN_LOG_SCHEMA, TIEOUT
+from ledgerlink.schemas import ARCHIVE, CONTROL_RESULTS, FACT, GRAIN, JOURNAL_LINES, RUN_LOG as RUN_LOG_SCHEMA, TIEOUT
 from ledgerlink.session import configure
 from ledgerlink.sources import runlog, tables
 
@@ -65,6 +67,10 @@ class Warehouse:
     def controls(self) -> str:
         return f"{self.root}/control_results"
 
+    @property
+    def archive(self) -> str:
+        return f"{self.root}/certified_archive"
+
     def work(self, run_id: str, step: str) -> str:
         return f"{self.root}/_work/{run_id}/{step}"
 
@@ -323,16 +329,16 @@ def _recompute(
     )
 
 
-def correct_late_dates(spark: SparkSession, wh: Warehouse, run_id: str, cutoff: dt.date) -> DataFrame:
+def correct_late_dates(spark: SparkSession, wh: Warehouse, run_id: str, cutoff: dt.date | None = None) -> DataFrame:
     """Replace the tie-out of older dates that a run's corrections changed.
 
-    These are the dates before ``cutoff``, and the missing date, on which the run
+    These are the dates before ``cutoff`` (all, if there is none), and the missing date, on which the run
     with this id changed the stored fact or journal lines: where a corrected row lies now,
     and where it lay before. All their cells that aren't FINAL are replaced, so the
     old cell of a moved posting disappears, and running this again changes nothing.
     """
     changed = {day for step in ("fact", "journal") for day in tables.affected_partitions(spark, wh.work(run_id, step))}
-    late = [day for day in changed if day is None or day < cutoff]
+    late = [day for day in changed if day is None or cutoff is None or day < cutoff]
     if late:
         _recompute(spark, wh, wh.work(run_id, "late"), _dates_in(late), replace=True)
     return tables.read_table(spark, wh.tieout, TIEOUT)
@@ -400,3 +406,20 @@ def certify(
         wh.work(run_id, "certify"), changes, ("legal_entity", "currency"), keys_move=False,
     )
     return tables.read_table(spark, wh.tieout, TIEOUT)
+
+
+def archive_certified(spark: SparkSession, wh: Warehouse, certified: DataFrame, run_id: str) -> DataFrame:
+    """Add certified cells to the archive unless they are in it; archived rows are never altered.
+
+    Each run writes a folder of its own. A stopped run writes it again, a
+    completed one does nothing when repeated. Returns the whole archive.
+    """
+    done = wh.work(run_id, "archived")
+    if not tables.path_exists(spark, done):
+        new = certified.select(*ARCHIVE.fieldNames())
+        if tables.path_exists(spark, wh.archive):
+            earlier = spark.read.schema(StructType([*ARCHIVE.fields, StructField("run_id", StringType())])).parquet(wh.archive).where(F.col("run_id") != run_id)
+            new = new.alias("new").join(earlier.alias("old"), _same_cell(), "left_anti")
+        new.write.mode("overwrite").parquet(f"{wh.archive}/run_id={run_id}")
+        spark.range(1).write.mode("overwrite").parquet(done)
+    return tables.read_table(spark, wh.archive, ARCHIVE)

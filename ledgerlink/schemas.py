@@ -160,6 +160,15 @@ TIEOUT = _schema(
     "certification_status:string"
 )
 
+# Certified cells with their evidence on the day they were first certified; rows are only ever added.
+ARCHIVE = _schema(
+    "posting_date:date legal_entity:string currency:string settlement_net:decimal(38,2) "
+    "gl_net:decimal(38,2) variance:decimal(38,2) variance_status:string "
+    "reconciliation_status:string needs_investigation:boolean investigation_priority:string "
+    "deterministic_root_cause_hint:string evidence_hash:string certification_status:string "
+    "certified_on:date"
+)
+
 # Append-only log of successful tie-out runs.
 RUN_LOG = _schema(
     "run_log_id:string run_id:string run_started_at_utc:timestamp_ntz "
