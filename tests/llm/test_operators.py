@@ -185,7 +185,10 @@ def test_archives_give_pages_back(spark, scratch):
         list(warc.records(io.BytesIO(zlib.compress(warc.make_record(1, "u", b"x", None)[:-3], wbits=31))))
 
 
-def test_top_k_equals_all_scores(spark):
+@pytest.mark.parametrize("block", [4096, 50])
+def test_top_k_equals_all_scores(spark, monkeypatch, block):
+    monkeypatch.setattr(topk, "CANDIDATES", block)
+    monkeypatch.setattr(topk, "QUERIES", max(block // 10, 1))
     rng = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(300)] + [(300, None), (301, [float("nan")] * 6), (302, [None] * 6)]
     vectors += [(400 + i, vectors[0][1]) for i in range(15)]
