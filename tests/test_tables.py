@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
 
+from ledgerlink.operators import ledger
+from ledgerlink.plans import build
 from ledgerlink.sources import tables
+from tests import rows as R
 
 SCHEMA = StructType(
     [
@@ -145,3 +149,25 @@ def test_keys_that_never_move_need_no_index(spark, scratch):
     put("w2", [("a", 4, D1)], [("b", D2)])
     assert _content(spark, path) == [("a", 4, D1), ("c", 3, D2)]
     assert not os.path.exists(f"{path}/_keys")
+
+
+def test_derived_columns_are_stored_but_not_staged(spark, scratch):
+    path = f"{scratch}/t"
+    derived = {"v": F.length("k")}
+    put = lambda work, rows, gone=(): tables.upsert(
+        spark, path, SCHEMA, "k", "d", f"{scratch}/{work}",
+        lambda target: (_frame(spark, rows), spark.createDataFrame(list(gone), "k string")), derived=derived,
+    )
+    put("w1", [("a", 1, D1), ("bb", 2, D1), ("ccc", 3, D2), ("dddd", 4, D2)])
+    put("w2", [("a", 1, D2), ("ccc", 3, D2)], [("dddd",)])
+    assert _content(spark, path) == [("a", 1, D2), ("bb", 2, D1), ("ccc", 3, D2)]
+    assert set(tables.affected_partitions(spark, f"{scratch}/w2")) == {D1, D2}
+    for part in ("changes", "kept"):
+        assert "v" not in spark.read.parquet(f"{scratch}/w2/{part}").columns
+    assert "k" not in spark.read.parquet(tables.KeyIndex(spark, path, SCHEMA, "k", "d").entries).columns
+
+
+def test_fact_hashes_match_the_fact(spark):
+    fact = build.fact_from_raw(R.settlements(spark, {"event_id": " e1 ", "fee_amount": None}, {"event_id": "e2"}), R.merchants(spark))
+    assert fact.count() == 2
+    assert fact.exceptAll(fact.withColumns(ledger.fact_hashes())).count() == 0
