@@ -290,10 +290,14 @@ TIE_COLUMNS = ("currency", "event_type", "fee_amount", "gross_amount", "net_amou
 
 
 def version_order_ties(standardized: DataFrame) -> DataFrame:
-    """Events whose first versions under the source's own order tie yet differ."""
-    distinct = standardized.dropDuplicates()
-    w = Window.partitionBy("event_id").orderBy(*version_order(SETTLEMENT_SOURCE_ORDER))
-    first = distinct.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
+    """Events whose first versions under the source's own order tie yet differ.
+
+    Only tied versions reach the distinct counts, which copy every row once per column.
+    """
+    distinct = standardized.select("event_id", *[c for c, _ in SETTLEMENT_SOURCE_ORDER], *TIE_COLUMNS).dropDuplicates()
+    event = Window.partitionBy("event_id")
+    ranked = distinct.withColumn("_rank", F.rank().over(event.orderBy(*version_order(SETTLEMENT_SOURCE_ORDER))))
+    first = ranked.where(F.col("_rank") == 1).withColumn("_tied", F.count(F.lit(1)).over(event)).where(F.col("_tied") > 1)
 
     def values_differ(c: str) -> Column:
         distinct_values = F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))

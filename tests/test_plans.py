@@ -35,3 +35,9 @@ def test_unused_columns_are_pruned(spark, data_root):
     assert "sha2" not in summary
     counts = _plan(jobs.load_extracts(spark, str(data_root / "sf0.001")))
     assert counts.count("ReadSchema: struct<>") == 3
+
+
+def test_only_tied_versions_are_copied_for_distinct_counts(spark, data_root):
+    plan = _plan(jobs.version_order_ties(spark, str(data_root / "sf0.001")))
+    steps = plan[plan.index("\n(1) "):]
+    assert "_tied" in steps[:steps.index(") Expand")]
