@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.hashing import join_digest
 from ledgerlink.functions.rules import SETTLEMENT_SOURCE_ORDER, version_order
 from ledgerlink.operators.reconcile import AMOUNT_VARIANCE, MATCHED, SETTLEMENT_ONLY
 from ledgerlink.schemas import GRAIN, TOTAL
@@ -335,10 +336,11 @@ def late_corrections_outside_window(before: DataFrame, after: DataFrame, cutoff)
     A row counts when its ``(event_id, record_hash)`` pair is not in the fact
     before the refresh and its accounting date is before ``cutoff``.
     """
-    known = before.select("event_id", "record_hash")
+    hashed = lambda fact: fact.withColumn("_record", join_digest("record_hash"))
+    known = hashed(before).select("event_id", "_record")
     return (
-        after.where(F.col("accounting_date") < F.lit(cutoff))
-        .join(known, ["event_id", "record_hash"], "left_anti")
+        hashed(after.where(F.col("accounting_date") < F.lit(cutoff)))
+        .join(known, ["event_id", "_record"], "left_anti")
         .select(
             "event_id", "accounting_date", "legal_entity", "currency",
             "signed_net_amount", "source_updated_at",
