@@ -55,7 +55,10 @@ def restate_fact(
             latest.select(row_hash("event_id").alias("settlement_event_key")),
         )
 
-    tables.upsert(spark, wh.fact, FACT, "settlement_event_key", "accounting_date", wh.work(run_id, "fact"), changes)
+    tables.upsert(
+        spark, wh.fact, FACT, "settlement_event_key", "accounting_date", wh.work(run_id, "fact"), changes,
+        derived=ledger.fact_hashes(),
+    )
 
 
 def daily_close(
