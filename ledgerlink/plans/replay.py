@@ -6,6 +6,9 @@ needs the day before to have finished first: the days on which each version was
 the latest say what every refresh reads. So a replay computes all its days
 together, and stores for every day the rows that its refreshes upserted. The
 tables after any day are the last rows stored for each key up to that day.
+
+The fact's key and hashes follow from its other columns, so the days are stored
+without them and they are computed again when the tables are published.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from ledgerlink.functions.hashing import hash_text
 from ledgerlink.operators import landing, ledger, reconcile, staging
 from ledgerlink.plans import build
 from ledgerlink.plans.warehouse import TIEOUT_WINDOW_DAYS, Warehouse, store_fact, store_tieout
@@ -25,10 +29,15 @@ from ledgerlink.session import configure
 from ledgerlink.sources import tables
 
 DAY = StructField("refresh_day", DateType())
-FACT_DAYS = StructType([*FACT.fields, DAY])
+FACT_DAYS = StructType([*[f for f in FACT.fields if f.name not in ledger.FACT_HASHES], DAY])
 TIEOUT_DAYS = StructType([*TIEOUT.fields, DAY])
 
 
+def _event_key() -> Column:
+    """Groups rows as ``settlement_event_key`` does, which is the hash of this text."""
+    return hash_text("event_id")
+
+
 class Replay:
     """A replay from ``start`` on, kept under a warehouse's root.
 
@@ -59,6 +68,7 @@ class Replay:
             chosen.hint("rebalance", "refresh_day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", tables.CODEC)
             .partitionBy("refresh_day")
             .parquet(path)
         )
@@ -74,7 +84,7 @@ class Replay:
         """Store what the tie-out refresh of each day upserts: its window, from the stored fact and the journal."""
         fact = self._stored(self.fact_days, FACT_DAYS).where(F.col("refresh_day") <= F.lit(end))
         # An event keeps its row until another final version replaces it: refreshes never delete.
-        following = F.lead("refresh_day").over(Window.partitionBy("settlement_event_key").orderBy("refresh_day"))
+        following = F.lead("refresh_day").over(Window.partitionBy(_event_key()).orderBy("refresh_day"))
         fact = fact.withColumn("last_day", F.coalesce(F.date_sub(following, 1), F.lit(end))).withColumnRenamed("refresh_day", "first_day")
         entries = landing.entries_by_day(self.journal, self.start, end)
         in_window = lambda rows, date: self._on_each_day(rows, date, first, end)
@@ -95,14 +105,15 @@ class Replay:
 
     def after(self, day: dt.date) -> tuple[DataFrame, DataFrame]:
         """The fact and the tie-out as they were stored after a completed day."""
-        last: Callable[[DataFrame, str], DataFrame] = lambda rows, key: (
+        last: Callable[[DataFrame, str | Column], DataFrame] = lambda rows, key: (
             rows.where(F.col("refresh_day") <= F.lit(day))
             .withColumn("_age", F.rank().over(Window.partitionBy(key).orderBy(F.desc("refresh_day"))))
             .where("_age = 1")
             .drop("_age", "refresh_day")
         )
+        fact = last(self._stored(self.fact_days, FACT_DAYS), _event_key())
         return (
-            last(self._stored(self.fact_days, FACT_DAYS), "settlement_event_key"),
+            fact.withColumns(ledger.fact_hashes()).select(*FACT.fieldNames()),
             last(self._stored(self.tieout_days, TIEOUT_DAYS), "tieout_key"),
         )
 

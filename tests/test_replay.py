@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from ledgerlink.plans import replay, warehouse
-from ledgerlink.schemas import TIEOUT
+from ledgerlink.plans import build, replay, warehouse
+from ledgerlink.schemas import FACT, TIEOUT
 from ledgerlink.sources import tables
 from tests import rows as R
 
@@ -107,3 +107,25 @@ def test_days_before_any_landing_store_empty_tables(spark, scratch):
     wh = warehouse.Warehouse(f"{scratch}/early")
     (row,) = replay.replay_daily(spark, s, j, m, wh, DAY - dt.timedelta(days=1), DAY).collect()
     assert row.posting_date == DAY
+
+
+def test_days_are_stored_without_hashes_and_the_published_fact_has_them(spark, scratch):
+    s, j, m = _inputs(spark)
+    wh = warehouse.Warehouse(f"{scratch}/hashes")
+    run = replay.Replay(spark, s, j, m, wh, DAY)
+    run.run(DAY + dt.timedelta(days=6))
+    assert not {"source_record_fingerprint", "settlement_event_key", "record_hash"} & set(spark.read.parquet(run.fact_days).columns)
+    unrevised = lambda fact: sorted(tuple(r) for r in fact.select(*FACT.fieldNames()).where("event_id in ('b', 'c')").collect())
+    assert unrevised(tables.read_table(spark, wh.fact, FACT)) == unrevised(build.fact_from_raw(s, m))
+
+
+def test_ids_that_share_a_key_replace_each_other(spark, scratch):
+    _, j, m = _inputs(spark)
+    s = R.settlements(
+        spark,
+        {"event_id": "a", "event_ts": _at(0), "source_updated_at": _at(0), "net_amount": 10},
+        {"event_id": " A ", "event_ts": _at(0), "source_updated_at": _at(2), "net_amount": 3},
+    )
+    wh = warehouse.Warehouse(f"{scratch}/shared")
+    replay.replay_daily(spark, s, j, m, wh, DAY, DAY + dt.timedelta(days=3))
+    assert [r.event_id for r in tables.read_table(spark, wh.fact, FACT).collect()] == [" A "]
