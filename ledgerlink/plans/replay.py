@@ -73,9 +73,15 @@ class Replay:
             .parquet(path)
         )
 
+    def _landed_from(self, first: dt.date) -> DataFrame:
+        """The versions that the fact refreshes from ``first`` on take: earlier ones count for the replay's first day only."""
+        if first <= self.start:
+            return self.settlements
+        return self.settlements.where(F.col("source_updated_at") >= F.lit(first).cast("timestamp_ntz"))
+
     def store_fact_days(self, first: dt.date, end: dt.date) -> None:
         """Store what the fact refresh of each day upserts: the final events whose latest version landed on it."""
-        daily = landing.settlements_by_day(self.settlements, self.merchants, self.start, end)
+        daily = landing.settlements_by_day(self._landed_from(first), self.merchants, self.start, end)
         stamped = staging.fingerprint_rows(daily, staging.SETTLEMENT_FINGERPRINT_COLUMNS)
         rows = ledger.settlement_fact(stamped, beside=("first_day",)).withColumnRenamed("first_day", "refresh_day")
         self._store(rows.select(*FACT_DAYS.fieldNames()), self.fact_days, first, end)

@@ -129,3 +129,11 @@ def test_ids_that_share_a_key_replace_each_other(spark, scratch):
     wh = warehouse.Warehouse(f"{scratch}/shared")
     replay.replay_daily(spark, s, j, m, wh, DAY, DAY + dt.timedelta(days=3))
     assert [r.event_id for r in tables.read_table(spark, wh.fact, FACT).collect()] == [" A "]
+
+
+def test_later_days_read_only_versions_that_landed_on_them(spark, scratch):
+    s, j, m = _inputs(spark)
+    run = replay.Replay(spark, s, j, m, warehouse.Warehouse(f"{scratch}/later"), DAY)
+    later = run._landed_from(DAY + dt.timedelta(days=1))
+    assert sorted(r.event_id for r in later.collect()) == ["a", "b", "c"]
+    assert run._landed_from(DAY).count() == s.count()
