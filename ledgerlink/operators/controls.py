@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlink.functions.hashing import join_digest
 from ledgerlink.operators.reconcile import (
     AMOUNT_VARIANCE,
     CERTIFICATION_STATUSES,
@@ -222,6 +223,7 @@ def contract_results(
     accepted: dict | None = None,
     severity: str = ERROR,
     folded=(),
+    hashes=(),
 ) -> DataFrame:
     """Results of the declared checks of one table.
 
@@ -229,7 +231,8 @@ def contract_results(
     than one row for unique; distinct non-NULL values outside the list for
     accepted_values. ``folded`` adds ``(check, column, severity, failures)``
     checks whose failure count is an aggregate expression, computed in the
-    same pass as the row-level checks.
+    same pass as the row-level checks. Unique columns named in ``hashes`` hold
+    long hashes, which are grouped by a quarter of their bytes.
     """
     accepted = accepted or {}
     checks: list[tuple[str, str | None, str]] = []
@@ -246,7 +249,8 @@ def contract_results(
         checks.append((check, column, level))
     out = _results(table, checks, df.agg(*aggs)) if checks else None
     for c in unique:
-        dup = check_unique(df, c).agg(F.count(F.lit(1)).alias("_c0"))
+        values = df.select(join_digest(c).alias(c)) if c in hashes else df
+        dup = check_unique(values, c).agg(F.count(F.lit(1)).alias("_c0"))
         one = _results(table, [("unique", c, severity)], dup)
         out = one if out is None else out.unionByName(one)
     return out
@@ -327,6 +331,7 @@ def fact_contract(fact: DataFrame) -> DataFrame:
                   "legal_entity", "accounting_date", "currency", "signed_net_amount",
                   "record_hash"),
         unique=("settlement_event_key", "event_id"),
+        hashes=("settlement_event_key",),
     )
 
 

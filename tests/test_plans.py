@@ -6,7 +6,9 @@ import contextlib
 import datetime as dt
 import io
 
+from ledgerlink.operators import controls
 from ledgerlink.plans import jobs, warehouse
+from ledgerlink.schemas import FACT
 
 
 def _plan(df) -> str:
@@ -41,3 +43,11 @@ def test_only_tied_versions_are_copied_for_distinct_counts(spark, data_root):
     plan = _plan(jobs.version_order_ties(spark, str(data_root / "sf0.001")))
     steps = plan[plan.index("\n(1) "):]
     assert "_tied" in steps[:steps.index(") Expand")]
+
+
+def test_repeated_long_hashes_are_found_by_digest(spark):
+    keys = spark.createDataFrame([("a" * 64,), ("a" * 64,), ("b" * 64,), (None,), (None,)], "key string")
+    found = controls.contract_results(keys, "keys", unique=("key",), hashes=("key",))
+    assert found.first().failures == 1
+    fact = spark.createDataFrame([], FACT)
+    assert "unhex(sha2(cast(settlement_event_key" in _plan(controls.fact_contract(fact))
