@@ -9,6 +9,7 @@ import io
 from ledgerlink.operators import controls
 from ledgerlink.plans import jobs, warehouse
 from ledgerlink.schemas import FACT
+from ledgerlink.session import configure
 
 
 def _plan(df) -> str:
@@ -51,3 +52,9 @@ def test_repeated_long_hashes_are_found_by_digest(spark):
     assert found.first().failures == 1
     fact = spark.createDataFrame([], FACT)
     assert "unhex(sha2(cast(settlement_event_key" in _plan(controls.fact_contract(fact))
+
+
+def test_tasks_take_small_shares_of_files_and_shuffles(spark):
+    configure(spark)
+    for size in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        assert spark.conf.get(size) == "32MB"
