@@ -10,6 +10,8 @@ from ledgerlink.operators import controls
 from ledgerlink.plans import jobs, warehouse
 from ledgerlink.schemas import FACT
 from ledgerlink.session import configure
+from ledgerlink.sources import tables
+from tests import rows as R
 
 
 def _plan(df) -> str:
@@ -58,3 +60,31 @@ def test_tasks_take_small_shares_of_files_and_shuffles(spark):
     configure(spark)
     for size in ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"):
         assert spark.conf.get(size) == "32MB"
+
+
+def test_retraction_finds_its_events_without_ranking_versions_again(spark, scratch, monkeypatch):
+    later = R.T0 + dt.timedelta(days=1)
+    versions = R.settlements(
+        spark,
+        {"event_id": "settled", "status": "PENDING"}, {"event_id": "settled", "source_updated_at": later},
+        {"event_id": "undone"}, {"event_id": "undone", "status": None, "source_updated_at": later},
+        {"event_id": "kept"},
+    )
+    wh = warehouse.Warehouse(scratch)
+    warehouse.refresh_fact(spark, versions.where("status = 'FINAL'"), R.merchants(spark), wh, "first")
+    plans, upsert = [], tables.upsert
+
+    def watched(*args, **options):
+        *before, changes = args
+
+        def seen(target):
+            rows, deletes = changes(target)
+            plans.append(_plan(deletes))
+            return rows, deletes
+
+        upsert(*before, seen, **options)
+
+    monkeypatch.setattr(tables, "upsert", watched)
+    fact = warehouse.refresh_fact(spark, versions, R.merchants(spark), wh, "second", retract=True)
+    assert sorted(r.event_id for r in fact.collect()) == ["kept", "settled"]
+    assert "Window" not in plans[0]
