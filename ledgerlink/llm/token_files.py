@@ -13,15 +13,21 @@ lengths of these parts. All numbers are 64-bit little-endian.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,8 +46,10 @@ GROUP = 1 << 20
 MAGIC = b"IDWORDS1"
 U = np.uint64
 END_ID = 2
-#: Distinct words whose ids a worker remembers.
+#: Distinct pieces of words whose ids a worker remembers.
 REMEMBERED = 500_000
+#: Bytes of text encoded at once, about.
+TEXT_BYTES = 1 << 23
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -179,31 +187,80 @@ def read_documents(file: BinaryIO) -> Iterator[tuple[int, np.ndarray]]:
         at += length
 
 
-class WordTokenizer:
-    """Ids from a ``tokenizers`` file whose tokens never cross white space; remembers words it has seen."""
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+#: How a tokenizer file prepares texts if pieces of plain words can go to its model directly.
+LOWER_CASE = {"type": "Sequence", "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+LETTER_RUNS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]}
+#: Words of ASCII characters and Western European letters, which normalizing only lower-cases, and the pieces
+#: of such words and the spaces after them. Control tokens, which are found before a text is cut, start with "<".
+PLAIN_WORD = "^[!-;=-~À-ÖØ-öø-ÿ]+$"
+PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9 ]|[^ a-z0-9ß-öø-ÿ]+")
+#: Stands between the ids of two words; no id is as large.
+GAP = b"\xff" * 4
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [x.replace("\n", " ").split(" ") for x in texts]
-        missing = set().union(*split) - self.known.keys()
-        if len(self.known) + len(missing) > REMEMBERED:
-            self.known = {}
-            missing = set().union(*split)
-        missing = list(missing)
-        for at in range(0, len(missing), 10_000):
-            some = missing[at : at + 10_000]
-            for word, x in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(x.ids, np.uint32).tobytes()
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+class WordTokenizer:
+    """Ids from a ``tokenizers`` file whose tokens never cross white space; remembers pieces of words.
 
+    Preparing a word takes the library several times as long as its model takes for the ids. Where the
+    file prepares texts in the way above, plain words are therefore cut here and only their pieces encoded.
+    """
 
-_tokenizers: dict[str, WordTokenizer] = {}
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer, self.pieces = Tokenizer.from_file(path), {}
+        self.model = self.tokenizer.model
+        with open(path, encoding="utf-8") as file:
+            rules = json.load(file)
+        prepared = rules["normalizer"] == LOWER_CASE and rules["pre_tokenizer"] == LETTER_RUNS
+        self.cuts_words = prepared and all(x["content"].startswith("<") for x in rules["added_tokens"])
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {code: to_bytes(chr(code))[0][0] for code in range(0xDF, 0x100)}
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A row of ids with the place of each word's first id and the number of its ids."""
+        plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(False) & self.cuts_words
+        cut = PIECE.findall("".join([x + " " for x in words.filter(pa.array(plain)).to_pylist()]).lower())
+        if len(self.pieces) > REMEMBERED:
+            self.pieces = {}
+        for piece in set(cut) - self.pieces.keys():
+            text = piece if piece.isascii() else piece.translate(self.letters)
+            self.pieces[piece] = array("I", [x.id for x in self.model.tokenize(text)]).tobytes()
+        self.pieces[" "] = GAP
+        parts = [*map(self.pieces.__getitem__, cut)]
+        others = words.filter(pa.array(~plain)).to_pylist()
+        for at in range(0, len(others), 10_000):
+            for x in self.tokenizer.encode_batch_fast(others[at : at + 10_000], add_special_tokens=False):
+                parts += [array("I", x.ids).tobytes(), GAP]
+        ids = np.frombuffer(b"".join(parts), np.uint32)
+        ends = np.flatnonzero(ids == np.frombuffer(GAP, np.uint32))
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        first, count = np.zeros((2, len(words)), np.int64)
+        first[order] = np.concatenate([[0], ends[:-1] + 1])
+        count[order] = ends - first[order]
+        return ids, first, count
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text; each distinct word is encoded once."""
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids, first, count = self._encode_words(words.dictionary)
+        which = words.indices.to_numpy()
+        ends = np.cumsum(count[which])
+        from_word = np.repeat(first[which] - ends + count[which], count[which])
+        found = ids[from_word + np.arange(len(from_word))]
+        for start, end in pairwise(np.concatenate([[0], ends])[split.offsets.to_numpy()].tolist()):
+            yield found[start:end]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One for all tasks of a worker: a global that a task's function names would be new in each task."""
+    return WordTokenizer(path)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
@@ -218,16 +275,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     make_folder(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_path not in _tokenizers:
-            _tokenizers[tokenizer_path] = WordTokenizer(tokenizer_path)
-        encode, end = _tokenizers[tokenizer_path].encode, np.array([end_id], np.uint32)
+        encode, end = word_tokenizer(tokenizer_path).encode, np.array([end_id], np.uint32)
         name, n = f"{folder}/ids-{uuid.uuid4().hex}.bin", 0
         with writing(name) as out:
             writer = TokenFileWriter(out)
             for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    some = batch.slice(at, 500)
-                    for doc_id, ids in zip(some["doc_id"].to_pylist(), encode(some["text"].to_pylist()), strict=True):
+                n_rows = max(1, batch.num_rows * TEXT_BYTES // max(1, batch.nbytes))
+                for at in range(0, batch.num_rows, n_rows):
+                    some = batch.slice(at, n_rows)
+                    for doc_id, ids in zip(some["doc_id"].to_pylist(), encode(some["text"]), strict=True):
                         writer.add(doc_id, np.concatenate([ids, end]))
                         n += len(ids) + 1
             writer.close()

@@ -13,6 +13,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -173,6 +174,22 @@ def test_packed_ids_round_trip(docs, rows, scratch):
     assert sorted(map(tuple, token_files.read_token_files(token_files.write_token_files(docs, scratch, path)).collect())) == want
 
 
+def test_word_ids_are_those_of_whole_texts():
+    tokenizer = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(3)
+    # Made-up texts: letters with and without accents, contractions, white space and control words.
+    letters = [*map(chr, range(0x180)), *"'''''stredlvm<|>" * 8, "\u0301", "İ", "Σ", "<|endoftext|>", *" " * 60]
+    texts = ["".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(5000)]
+    want = [x.ids for x in tokenizer.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in tokenizer.encode(pa.array(texts))] == want
+
+    # Plain words need the model only, which is several times as fast.
+    plain = ["They're HERE, café-crème: 42 Straßen!!"]
+    want = tokenizer.tokenizer.encode(plain[0], add_special_tokens=False).ids
+    tokenizer.tokenizer = None
+    assert [ids.tolist() for ids in tokenizer.encode(pa.array(plain))] == [want]
+
+
 def test_archives_give_pages_back(spark, scratch):
     pages = [(1, "http://a.example/\r\nx", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "\r\n\r\n" * 9)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
